@@ -27,27 +27,48 @@ def attended_count() -> Column:
     return total
 
 
-def objective_sum() -> Column:
-    """Sum of the attended subjects' scores, a NULL score counting as 0."""
+# Totals are summed as decimals so that sums of one-decimal scores are exact
+# and a mean or quartile that falls on a half rounds by its true value, not
+# by the noise of binary floating point. The types keep every intermediate
+# within 18 digits, where Spark stores decimals in a long. A score of a
+# million or more, or an essay score of ten million or more, fails the cast.
+SCORE_TYPE = "decimal(12,6)"
+ESSAY_TYPE = "decimal(7,0)"
+
+
+def objective_sum_exact() -> Column:
+    """Sum of the attended subjects' scores (NULL as 0), as a decimal."""
     total = None
     for s in SUBJECTS:
-        term = F.when(attended(s), F.coalesce(F.col(f"nu_nota_{s}"), F.lit(0.0))).otherwise(F.lit(0.0))
+        score = F.coalesce(F.col(f"nu_nota_{s}").cast(SCORE_TYPE), F.lit(0).cast(SCORE_TYPE))
+        term = F.when(attended(s), score).otherwise(F.lit(0).cast(SCORE_TYPE))
         total = term if total is None else total + term
     return total
 
 
-def overall_total(essay_once: bool = False) -> Column:
-    """Overall score S + E * max(1, A).
+def overall_total_exact(essay_once: bool = False) -> Column:
+    """Overall score S + E * max(1, A), as a decimal.
 
-    S is :func:`objective_sum`, A :func:`attended_count` and E the essay
-    score with NULL as 0. The project's analyses add the essay once per
-    attended subject, because the essay is summed over the joined answer
-    sheets; ``essay_once=True`` gives the plain S + E instead.
+    S is :func:`objective_sum_exact`, A :func:`attended_count` and E the
+    essay score with NULL as 0. The project's analyses add the essay once
+    per attended subject, because the essay is summed over the joined
+    answer sheets; ``essay_once=True`` gives the plain S + E instead.
     """
-    essay = F.coalesce(F.col("nu_nota_redacao"), F.lit(0)).cast("double")
+    essay = F.coalesce(F.col("nu_nota_redacao"), F.lit(0)).cast(ESSAY_TYPE)
     if essay_once:
-        return objective_sum() + essay
-    return objective_sum() + essay * F.greatest(F.lit(1), attended_count())
+        return objective_sum_exact() + essay
+    times = F.greatest(F.lit(1), attended_count()).cast("decimal(1,0)")
+    return objective_sum_exact() + essay * times
+
+
+def objective_sum() -> Column:
+    """:func:`objective_sum_exact` as a double."""
+    return objective_sum_exact().cast("double")
+
+
+def overall_total(essay_once: bool = False) -> Column:
+    """:func:`overall_total_exact` as a double."""
+    return overall_total_exact(essay_once).cast("double")
 
 
 def trainee_flag(col: str = "in_treineiro") -> Column:

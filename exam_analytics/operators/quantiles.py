@@ -11,9 +11,11 @@ the sort behind the running count spills to disk when it must.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 
 def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
@@ -38,12 +40,16 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
     NULL values are ignored, as in SQL percentile aggregates.
     """
+    exact = isinstance(df.schema[value_col].dataType, DecimalType)
     ranked = value_ranks(df.where(F.col(value_col).isNotNull()), group_cols, value_col)
     aggs = []
     for name, p in probs.items():
-        pos = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
+        # Position arithmetic in decimals: a fraction such as 0.5 stays exact,
+        # and so does the interpolation of decimal values.
+        pos = F.lit(1) + F.lit(Decimal(str(p))) * (F.col("_n") - 1)
         lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        ranked = ranked.withColumn(f"_{name}_frac", pos - lo_rank)
+        frac = pos - lo_rank
+        ranked = ranked.withColumn(f"_{name}_frac", frac if exact else frac.cast("double"))
         aggs += [
             F.min(F.when(_covers(lo_rank), F.col(value_col))).alias(f"_{name}_lo"),
             F.min(F.when(_covers(hi_rank), F.col(value_col))).alias(f"_{name}_hi"),

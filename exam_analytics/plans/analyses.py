@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from exam_analytics.functions.labels import (ADMINISTRATION_LABELS, SCHOOL_TYPE_LABELS,
                                              decode_label)
 from exam_analytics.functions.scoring import (attended_count, is_regular, mean_half_up,
-                                              objective_sum, overall_total, round_half_even)
+                                              objective_sum_exact, overall_total_exact,
+                                              round_half_even)
 from exam_analytics.operators.broadcast import broadcast_if_small
 from exam_analytics.operators.dimensions import loaded_school_links, loaded_site_links
 from exam_analytics.operators.topk import top_k
@@ -32,25 +33,37 @@ TOP = 10
 # ---- score tables -------------------------------------------------------
 
 def objective_score_rows(loaded: DataFrame, *extra: str) -> DataFrame:
-    """Regular participants with an attended subject and their objective score."""
+    """Regular participants with an attended subject and their objective score.
+
+    ``nota_final`` is an exact decimal; jobs aggregate it as such and turn
+    results into doubles at the end.
+    """
     return (loaded.where(is_regular() & (attended_count() > 0))
-            .select("nu_inscricao", "nu_ano", *extra, objective_sum().alias("nota_final")))
+            .select("nu_inscricao", "nu_ano", *extra,
+                    objective_sum_exact().alias("nota_final")))
 
 
 def overall_score_rows(loaded: DataFrame, *extra: str, regular_only: bool = True) -> DataFrame:
-    """Participants with their overall score S + E * max(1, A)."""
+    """Participants with their overall score S + E * max(1, A) as an exact decimal."""
     rows = loaded.where(is_regular()) if regular_only else loaded
-    return rows.select("nu_inscricao", "nu_ano", *extra, overall_total().alias("nota_final"))
+    return rows.select("nu_inscricao", "nu_ano", *extra,
+                       overall_total_exact().alias("nota_final"))
+
+
+def as_double(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` with the named columns cast to double, in place."""
+    return df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c)
+                       for c in df.columns])
 
 
 def objective_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective score per regular participant; no row without an attended subject."""
-    return objective_score_rows(loaded_rows(spark, data_dir))
+    return as_double(objective_score_rows(loaded_rows(spark, data_dir)), "nota_final")
 
 
 def overall_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall score per regular participant, the essay counted once per attended subject."""
-    return overall_score_rows(loaded_rows(spark, data_dir))
+    return as_double(overall_score_rows(loaded_rows(spark, data_dir)), "nota_final")
 
 
 # ---- counts -------------------------------------------------------------
@@ -89,7 +102,8 @@ def top_municipalities_by_score(spark: SparkSession, data_dir: str) -> DataFrame
     loaded = loaded_rows(spark, data_dir)
     scores = objective_score_rows(loaded, *SCHOOL_MATCH)
     means = school_name_means(loaded, scores).select(
-        "no_municipio_esc", (F.col("_sum") / F.col("participantes")).alias("media_nota"))
+        "no_municipio_esc",
+        (F.col("_sum") / F.col("participantes")).cast("double").alias("media_nota"))
     return top_k(means, [F.desc("media_nota"), F.asc_nulls_last("no_municipio_esc")], TOP)
 
 
@@ -143,7 +157,8 @@ def top_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     means = (labelled.groupBy("descricao")
              .agg((F.sum("_sum") / F.sum("_n")).alias("_mean")))
     best = top_k(means, [F.desc("_mean"), F.asc("descricao")], TOP)
-    return best.select("descricao", round_half_even(F.col("_mean")).alias("media_nota"))
+    return best.select("descricao",
+                       round_half_even(F.col("_mean")).cast("double").alias("media_nota"))
 
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 import os
 import tempfile
 
@@ -59,6 +60,8 @@ def duck(sf_dir):
 
 
 def _norm(value):
+    if isinstance(value, Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
