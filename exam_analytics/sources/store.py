@@ -13,11 +13,12 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_run_id() -> str:
     """A run id that sorts by creation time."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
@@ -70,3 +71,43 @@ class TableStore:
 
     def read(self, run_id: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(run_id, name))
+
+
+class AppendLog:
+    """Append-only tables under ``root`` with atomic, multi-table commits.
+
+    An append writes every table's new rows into a ``lote=<batch>`` folder
+    and then adds one commit marker; readers see only committed batches. A
+    batch stopped midway is never visible, and a retried append writes a
+    fresh batch. Stored rows are never rewritten or removed.
+    """
+
+    BATCH_COL = "lote"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._commits = TableStore(spark, self.root)
+
+    def batches(self) -> list[str]:
+        return self._commits.runs()
+
+    def append(self, tables: dict[str, DataFrame], batch: str | None = None) -> str:
+        batch = batch or new_run_id()
+        for name, df in tables.items():
+            (df.write.mode("overwrite")
+             .parquet(f"{self.root}/tables/{name}/{self.BATCH_COL}={batch}"))
+        self._commits.commit(batch)
+        return batch
+
+    def read(self, name: str) -> DataFrame | None:
+        """Committed rows of ``name`` (without the batch column), or None if none."""
+        batches = self.batches()
+        if not batches:
+            return None
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/tables/{name}")
+        except AnalysisException:
+            return None
+        committed = rows.where(F.col(self.BATCH_COL).isin(batches))
+        return committed.drop(self.BATCH_COL)
