@@ -14,23 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exam_analytics.operators.broadcast import broadcast_if_small
-from exam_analytics.operators.dimensions import (best_match, exam_site_dimension,
+from exam_analytics.operators.dimensions import (exam_site_dimension,
                                                  loaded_school_links, loaded_site_links,
                                                  school_dimension, school_links, site_links)
 from exam_analytics.operators.integrity import (append_only_violations, key_violations,
-                                                length_violations, null_counts, orphan_values,
+                                                length_violations, null_counts,
                                                 unique_violations)
-from exam_analytics.operators.keys import dense_ids
 from exam_analytics.operators.participants import (essays as essay_rows, participant_id,
                                                    participants as participant_rows,
                                                    unpivot_responses as unpivot)
 from exam_analytics.plans.inputs import job_root, loaded_rows, staged
-from exam_analytics.schemas import (SCHOOL_ATTRIBUTES, SCHOOL_MATCH, SITE_ATTRIBUTES, SITE_MATCH)
+from exam_analytics.plans.sql import RESPONSES_SQL, SCHOOL_LINK_SQL, SITE_LINK_SQL, with_ctes
+from exam_analytics.schemas import SCHOOL_MATCH, SITE_MATCH
 from exam_analytics.sources.lookups import seed_lookups
-from exam_analytics.sources.staging import StagingLoad, load_staging_rows
 from exam_analytics.sources.store import AppendLog, TableStore, new_run_id
-from exam_analytics.sources.tables import read_answer_keys, read_staging
 
 MODEL_TABLES = ("tipo_dependencia_administrativa", "tipo_faixa_etaria", "escola",
                 "local_prova", "participante", "resposta_participante")
@@ -232,3 +229,42 @@ def normalize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     store = model_store(spark, data_dir)
     run = publish_model(spark, store, build_model(spark, loaded), quarantine)
     return table_counts(store, run)
+
+
+# ---- reference SQL (DuckDB dialect) of the jobs above ---------------------
+
+LOAD_STAGING_SQL = with_ctes(select="""
+SELECT nu_inscricao, nu_ano, motivo, copias FROM classified WHERE motivo IS NOT NULL""")
+
+PARTICIPANTS_SQL = with_ctes(select="""
+SELECT nu_inscricao, nu_ano, tp_faixa_etaria, tp_sexo, tp_estado_civil, tp_cor_raca,
+       tp_nacionalidade, tp_st_conclusao, tp_ano_concluiu, tp_escola, tp_ensino,
+       in_treineiro > 0 AS in_treineiro
+FROM loaded""")
+
+PARTICIPANT_LINKS_SQL = with_ctes(SCHOOL_LINK_SQL, SITE_LINK_SQL, select="""
+SELECT l.nu_inscricao, l.nu_ano, sl.escola_nome AS escola_no_municipio,
+       sl.escola_uf AS escola_co_uf, sl.escola_adm AS escola_dependencia_adm,
+       tl.prova_nome AS prova_no_municipio, tl.prova_uf AS prova_sg_uf
+FROM loaded l
+LEFT JOIN school_link sl USING (nu_inscricao, nu_ano)
+LEFT JOIN site_link tl USING (nu_inscricao, nu_ano)""")
+
+UNPIVOT_RESPONSES_SQL = with_ctes(RESPONSES_SQL, select="SELECT * FROM responses")
+
+ESSAYS_SQL = with_ctes(select="""
+SELECT nu_inscricao, nu_ano, nu_nota_redacao FROM loaded WHERE nu_nota_redacao IS NOT NULL""")
+
+MODEL_COUNTS_SQL = with_ctes(select="""
+SELECT 'tipo_dependencia_administrativa' AS tabela, 4 AS linhas
+UNION ALL SELECT 'tipo_faixa_etaria', 20
+UNION ALL SELECT 'escola', count(*) FROM (
+    SELECT DISTINCT co_municipio_esc, no_municipio_esc, co_uf_esc, tp_dependencia_adm_esc,
+                    tp_localizacao_esc, tp_sit_func_esc
+    FROM loaded WHERE co_municipio_esc IS NOT NULL)
+UNION ALL SELECT 'local_prova', count(*) FROM (
+    SELECT DISTINCT co_municipio_prova, no_municipio_prova, co_uf_prova, sg_uf_prova
+    FROM loaded)
+UNION ALL SELECT 'participante', count(*) FROM loaded
+UNION ALL SELECT 'resposta_participante', 4 * count(*) FROM loaded
+UNION ALL SELECT 'quarentena', count(*) FROM classified WHERE motivo IS NOT NULL""")

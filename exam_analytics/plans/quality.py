@@ -9,9 +9,9 @@ from exam_analytics.operators.broadcast import broadcast_if_small
 from exam_analytics.operators.dimensions import school_profiles
 from exam_analytics.operators.integrity import (key_violations, length_violations, null_counts,
                                                 orphan_values)
-from exam_analytics.operators.participants import unpivot_responses
 from exam_analytics.plans.inputs import staged
 from exam_analytics.plans.model import build_model
+from exam_analytics.plans.sql import RESPONSES_SQL, with_ctes
 from exam_analytics.schemas import SUBJECT_TAGS, SUBJECTS
 from exam_analytics.sources.staging import ANSWER_LIMIT
 from exam_analytics.sources.tables import (read_answer_keys, read_requests, read_staging,
@@ -155,3 +155,91 @@ def conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("_sheet").alias("_kinds"),
                  F.array_sort(F.collect_set("_nota")).alias("notas"))
             .where(F.col("_kinds") > 1).drop("_kinds"))
+
+
+# ---- reference SQL (DuckDB dialect) of the jobs above ---------------------
+
+CHECK_PRIMARY_KEYS_SQL = """
+SELECT 'estados' AS tabela, CAST(COD AS VARCHAR) AS chave, count(*) AS linhas,
+       CASE WHEN COD IS NULL THEN 'null' ELSE 'duplicate' END AS problema
+FROM estados GROUP BY COD HAVING COD IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'gabarito', CAST(co_prova AS VARCHAR), count(*),
+       CASE WHEN co_prova IS NULL THEN 'null' ELSE 'duplicate' END
+FROM gabarito GROUP BY co_prova HAVING co_prova IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'solicitacao', CAST(id_solicitacao AS VARCHAR), count(*),
+       CASE WHEN id_solicitacao IS NULL THEN 'null' ELSE 'duplicate' END
+FROM solicitacao GROUP BY id_solicitacao HAVING id_solicitacao IS NULL OR count(*) > 1"""
+
+CHECK_UNIQUE_REGISTRATION_YEAR_SQL = with_ctes(select="""
+SELECT reg AS nu_inscricao, nu_ano, sum(copias) AS linhas, count(*) AS versoes
+FROM classified WHERE reg IS NOT NULL AND nu_ano IS NOT NULL
+GROUP BY reg, nu_ano HAVING sum(copias) >= 2""")
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS coluna, count(*) FILTER (WHERE {c} IS NULL) AS nulos FROM microdados"
+    for c in NOT_NULL_COLUMNS)
+
+CHECK_LENGTHS_SQL = with_ctes(select="\nUNION ALL\n".join(
+    f"""SELECT nu_inscricao, nu_ano, 'tx_respostas_{s}' AS coluna,
+       CAST(length(rtrim(tx_respostas_{s})) AS INTEGER) AS comprimento
+FROM classified WHERE length(rtrim(tx_respostas_{s})) > 50""" for s in SUBJECTS))
+
+_ORPHANS = """
+SELECT 'escola_dependencia' AS relacao, CAST(tp_dependencia_adm_esc AS BIGINT) AS valor,
+       count(*) AS linhas
+FROM (SELECT DISTINCT co_municipio_esc, no_municipio_esc, co_uf_esc, tp_dependencia_adm_esc,
+                      tp_localizacao_esc, tp_sit_func_esc
+      FROM loaded WHERE co_municipio_esc IS NOT NULL)
+WHERE tp_dependencia_adm_esc IS NOT NULL AND tp_dependencia_adm_esc NOT BETWEEN 1 AND 4
+GROUP BY tp_dependencia_adm_esc
+UNION ALL
+SELECT 'participante_faixa', CAST(tp_faixa_etaria AS BIGINT), count(*) FROM loaded
+WHERE tp_faixa_etaria IS NOT NULL AND tp_faixa_etaria NOT BETWEEN 1 AND 20
+GROUP BY tp_faixa_etaria
+UNION ALL
+SELECT 'resposta_gabarito', CAST(co_prova AS BIGINT), count(*) FROM responses
+WHERE co_prova IS NOT NULL AND co_prova NOT IN (SELECT co_prova FROM gabarito)
+GROUP BY co_prova"""
+
+CHECK_FOREIGN_KEYS_SQL = with_ctes(RESPONSES_SQL, select=_ORPHANS)
+
+DATA_QUALITY_SUMMARY_SQL = with_ctes(RESPONSES_SQL, select=f"""
+SELECT 'primary_key' AS regra, (SELECT count(*) FROM ({CHECK_PRIMARY_KEYS_SQL})) AS violacoes
+UNION ALL SELECT 'unique_registration_year', (
+    SELECT count(*) FROM (SELECT reg, nu_ano FROM classified
+                          WHERE reg IS NOT NULL AND nu_ano IS NOT NULL
+                          GROUP BY reg, nu_ano HAVING sum(copias) >= 2))
+UNION ALL SELECT 'not_null', (SELECT sum(nulos) FROM ({CHECK_NOT_NULL_SQL}))
+UNION ALL SELECT 'length', (
+    SELECT {" + ".join(f"count(*) FILTER (WHERE length(rtrim(tx_respostas_{s})) > 50)"
+                       for s in SUBJECTS)} FROM classified)
+UNION ALL SELECT 'foreign_key', (SELECT coalesce(sum(linhas), 0) FROM ({_ORPHANS}))
+UNION ALL SELECT 'unparsable_registration', (SELECT count(*) FROM classified WHERE reg IS NULL)
+UNION ALL SELECT 'quarantined', (SELECT count(*) FROM classified WHERE motivo IS NOT NULL)""")
+
+MUNICIPALITY_NAME_VARIANTS_SQL = with_ctes(select="""
+SELECT 'escola' AS papel, co_municipio_esc AS co_municipio,
+       list_sort(list(DISTINCT no_municipio_esc) FILTER (WHERE no_municipio_esc IS NOT NULL))
+           AS nomes,
+       count(*) AS linhas
+FROM loaded WHERE co_municipio_esc IS NOT NULL GROUP BY co_municipio_esc
+HAVING count(DISTINCT no_municipio_esc) >= 2
+UNION ALL
+SELECT 'prova', co_municipio_prova,
+       list_sort(list(DISTINCT no_municipio_prova) FILTER (WHERE no_municipio_prova IS NOT NULL)),
+       count(*)
+FROM loaded WHERE co_municipio_prova IS NOT NULL GROUP BY co_municipio_prova
+HAVING count(DISTINCT no_municipio_prova) >= 2""")
+
+REPEAT_CANDIDATES_ACROSS_YEARS_SQL = with_ctes(select="""
+SELECT nu_inscricao, list(nu_ano ORDER BY nu_ano) AS anos,
+       list(tp_faixa_etaria ORDER BY nu_ano) AS faixas
+FROM loaded GROUP BY nu_inscricao HAVING count(DISTINCT nu_ano) >= 2""")
+
+CONFLICTING_VERSIONS_SQL = with_ctes(select="\nUNION ALL\n".join(f"""
+SELECT reg AS nu_inscricao, nu_ano, '{s.upper()}' AS tp_prova, count(*) AS versoes,
+       list_sort(list(DISTINCT nu_nota_{s}) FILTER (WHERE nu_nota_{s} IS NOT NULL)) AS notas
+FROM classified WHERE motivo = 'conflict' GROUP BY reg, nu_ano
+HAVING count(DISTINCT (tp_presenca_{s}, nu_nota_{s}, tx_respostas_{s})) > 1""" for s in SUBJECTS))
