@@ -100,9 +100,13 @@ class AppendLog:
         self._commits.commit(batch)
         return batch
 
-    def read(self, name: str) -> DataFrame | None:
-        """Committed rows of ``name`` (without the batch column), or None if none."""
-        batches = self.batches()
+    def read(self, name: str, exclude: tuple[str, ...] = ()) -> DataFrame | None:
+        """Committed rows of ``name`` (without the batch column), or None if none.
+
+        Batches in ``exclude`` are left out, so a replayed batch can compare
+        itself with everything committed before it.
+        """
+        batches = [b for b in self.batches() if b not in exclude]
         if not batches:
             return None
         try:
