@@ -32,8 +32,8 @@ REASONS = ("registration", "attendance", "length", "conflict")
 def parse_registration(col: Column | str) -> Column:
     """Registration as a bigint, or NULL when it is not 1-18 digits after trimming."""
     col = F.col(col) if isinstance(col, str) else col
-    text = F.regexp_replace(col, r"^\s+|\s+$", "")
-    return F.when(text.rlike(r"^[0-9]{1,18}$"), text.cast("long"))
+    digits = F.regexp_extract(col, r"^\s*([0-9]{1,18})\s*$", 1)
+    return F.when(digits != "", digits.cast("long"))
 
 
 def answer_length(col: Column | str) -> Column:
@@ -67,22 +67,30 @@ def distinct_rows(staging: DataFrame) -> DataFrame:
     return counted.withColumn("_reg", parse_registration("nu_inscricao"))
 
 
-def classify(staging: DataFrame) -> DataFrame:
-    """Distinct staging rows with ``motivo``: the quarantine reason or NULL.
+def conflicting_keys(staging: DataFrame) -> DataFrame:
+    """(``_reg``, ``nu_ano``) keys held by two or more distinct rows passing the row rules.
 
-    Conflicting keys are found by counting versions per (registration,
-    year) over the narrow key columns, which aggregates map-side even when
-    one key holds a large share of the rows; the flagged keys are then
-    joined back. Adaptive execution broadcasts them when few, and otherwise
-    sort-merges with skewed partitions split.
+    Only a key present on two or more staging rows can conflict. Those keys
+    are found by a count over the two narrow key columns, combined map-side
+    even when one key holds a large share of the rows; only their rows then
+    go through a full-width distinct. The candidate keys are joined as a
+    broadcast when adaptive execution finds them small, so in the usual case
+    the wide rows cross no second shuffle.
     """
+    rows = (staging.withColumn("_reg", parse_registration("nu_inscricao"))
+            .where(early_reason().isNull()))
+    repeated = (rows.groupBy("_reg", "nu_ano").agg(F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") >= 2).select("_reg", "nu_ano"))
+    versions = (rows.join(repeated, ["_reg", "nu_ano"], "left_semi")
+                .select("_reg", *STAGING_COLUMNS).distinct()
+                .groupBy("_reg", "nu_ano").agg(F.count(F.lit(1)).alias("_versions")))
+    return versions.where(F.col("_versions") >= 2).select("_reg", "nu_ano")
+
+
+def classify(staging: DataFrame) -> DataFrame:
+    """Distinct staging rows with ``motivo``: the quarantine reason or NULL."""
     rows = distinct_rows(staging).withColumn("_early", early_reason())
-    conflicts = (
-        rows.where(F.col("_early").isNull())
-        .groupBy("_reg", "nu_ano").agg(F.count(F.lit(1)).alias("_versions"))
-        .where(F.col("_versions") >= 2)
-        .select("_reg", "nu_ano", F.lit(True).alias("_conflict"))
-    )
+    conflicts = conflicting_keys(staging).withColumn("_conflict", F.lit(True))
     flagged = rows.join(conflicts, ["_reg", "nu_ano"], "left")
     motivo = F.coalesce(F.col("_early"),
                         F.when(F.col("_conflict"), F.lit("conflict")))
