@@ -231,6 +231,26 @@ def normalize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(store, run)
 
 
+def check_append_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer sheets a reload of staging would update or delete in the stored model.
+
+    Compares the latest published ``resposta_participante`` with the one
+    the current staging file yields, on the natural key (registration,
+    year, subject); new sheets are inserts and pass. With no published
+    model yet, one is published first and the check finds nothing.
+    """
+    store = model_store(spark, data_dir)
+    run = store.latest()
+    if run is None:
+        normalize_model(spark, data_dir).collect()
+        run = store.latest()
+    cols = ["nu_inscricao", "nu_ano", "tp_prova", "co_prova", "tp_presenca", "nu_nota",
+            "tx_resposta", "tp_lingua"]
+    stored = store.read(run, "resposta_participante").select(*cols)
+    proposed = unpivot(loaded_rows(spark, data_dir)).select(*cols)
+    return append_only_violations(stored, proposed, RESPONSE_KEY)
+
+
 # ---- reference SQL (DuckDB dialect) of the jobs above ---------------------
 
 LOAD_STAGING_SQL = with_ctes(select="""

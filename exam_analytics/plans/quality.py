@@ -240,6 +240,7 @@ FROM loaded GROUP BY nu_inscricao HAVING count(DISTINCT nu_ano) >= 2""")
 
 CONFLICTING_VERSIONS_SQL = with_ctes(select="\nUNION ALL\n".join(f"""
 SELECT reg AS nu_inscricao, nu_ano, '{s.upper()}' AS tp_prova, count(*) AS versoes,
-       list_sort(list(DISTINCT nu_nota_{s}) FILTER (WHERE nu_nota_{s} IS NOT NULL)) AS notas
+       coalesce(list_sort(list(DISTINCT nu_nota_{s}) FILTER (WHERE nu_nota_{s} IS NOT NULL)),
+                CAST([] AS DOUBLE[])) AS notas
 FROM classified WHERE motivo = 'conflict' GROUP BY reg, nu_ano
 HAVING count(DISTINCT (tp_presenca_{s}, nu_nota_{s}, tx_respostas_{s})) > 1""" for s in SUBJECTS))
