@@ -29,6 +29,7 @@ from exam_analytics.sources.tables import STAGING_TABLE
 from exam_analytics.streaming.common import epoch_batch, file_stream, run_until_caught_up
 
 KEY = ["_reg", "nu_ano"]
+ROW = ["_reg", *STAGING_COLUMNS]
 PARTICIPANT_KEY = ["nu_inscricao", "nu_ano"]
 
 
@@ -41,10 +42,10 @@ def handle_batch(spark: SparkSession, log: AppendLog, batch: DataFrame, batch_id
     """Classify one micro-batch and append its rows, conflicts and model rows atomically."""
     rows = distinct_rows(batch).withColumn("_early", early_reason())
     stored = log.read("linhas", (batch_id,))
-    clean = rows.where(F.col("_early").isNull()).select(*KEY, *STAGING_COLUMNS)
+    clean = rows.where(F.col("_early").isNull()).select(*ROW)
     versions = clean
     if stored is not None:
-        earlier = (stored.where(F.col("_early").isNull()).select(*KEY, *STAGING_COLUMNS)
+        earlier = (stored.where(F.col("_early").isNull()).select(*ROW)
                    .join(clean.select(*KEY).distinct(), KEY, "left_semi"))
         versions = clean.unionByName(earlier)
     conflicts = (versions.distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("_v"))
@@ -63,7 +64,7 @@ def handle_batch(spark: SparkSession, log: AppendLog, batch: DataFrame, batch_id
 def final_rows(log: AppendLog) -> dict[str, DataFrame]:
     """The stream's model and quarantine as of the committed batches."""
     lines = log.read("linhas")
-    distinct = (lines.groupBy(*KEY, *STAGING_COLUMNS, "_early")
+    distinct = (lines.groupBy(*ROW, "_early")
                 .agg(F.sum("copias").alias("copias")))
     conflict_keys = log.read("conflitos").distinct().withColumn("_conflict", F.lit(True))
     classified = (distinct.join(conflict_keys, KEY, "left")
