@@ -145,31 +145,36 @@ def participant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- SQL functions ---------------------------------------------------------
 
 SCORES_VIEW = "pontuacao_inscricao"
-
-
-def _lookup(column: str, agg: str, arg: str) -> str:
-    return f"(SELECT {agg}({column}) FROM {SCORES_VIEW} WHERE nu_inscricao = {arg})"
-
+RECORD_TYPE = "STRUCT<nota_total: DOUBLE, faixa: INT, media: DOUBLE, desvio: DOUBLE>"
 
 TOTAL_FUNCTION_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION calcular_nota_total(p_nu_inscricao BIGINT)
 RETURNS DOUBLE
-RETURN {_lookup("nota_total", "sum", "p_nu_inscricao")}"""
-
-COMPARE_FUNCTION_SQL = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION comparar_participantes(a BIGINT, b BIGINT)
+RETURN SELECT sum(nota_total) FROM {SCORES_VIEW} WHERE nu_inscricao = p_nu_inscricao"""
+
+# One lookup per registration returns everything a comparison needs, so a
+# comparison costs two decorrelated joins, not one per field.
+RECORD_FUNCTION_SQL = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION registro_inscricao(p_nu_inscricao BIGINT)
+RETURNS {RECORD_TYPE}
+RETURN SELECT max(named_struct('nota_total', nota_total, 'faixa', tp_faixa_etaria,
+                               'media', media_nota, 'desvio', desvio_padrao))
+       FROM {SCORES_VIEW} WHERE nu_inscricao = p_nu_inscricao"""
+
+COMPARE_RECORDS_FUNCTION_SQL = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION comparar_registros(x {RECORD_TYPE}, y {RECORD_TYPE})
 RETURNS DOUBLE
 RETURN CASE
-    WHEN {_lookup("tp_faixa_etaria", "max", "a")} = {_lookup("tp_faixa_etaria", "max", "b")}
-    THEN calcular_nota_total(a) - calcular_nota_total(b)
-    WHEN {_lookup("desvio_padrao", "max", "a")} = 0 OR {_lookup("desvio_padrao", "max", "b")} = 0
-    THEN raise_error('{ZERO_DEVIATION_ERROR}')
-    ELSE (calcular_nota_total(a) - {_lookup("media_nota", "max", "a")})
-             / {_lookup("desvio_padrao", "max", "a")}
-         - (calcular_nota_total(b) - {_lookup("media_nota", "max", "b")})
-             / {_lookup("desvio_padrao", "max", "b")}
+    WHEN x.faixa = y.faixa THEN x.nota_total - y.nota_total
+    WHEN x.desvio = 0 OR y.desvio = 0 THEN raise_error('{ZERO_DEVIATION_ERROR}')
+    ELSE (x.nota_total - x.media) / x.desvio - (y.nota_total - y.media) / y.desvio
 END"""
 
+COMPARE_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION comparar_participantes(a BIGINT, b BIGINT)
+RETURNS DOUBLE
+RETURN comparar_registros(registro_inscricao(a), registro_inscricao(b))"""
+
 
 def register_score_functions(spark: SparkSession, loaded: DataFrame, stats: DataFrame) -> None:
     """Make ``calcular_nota_total(bigint)`` and ``comparar_participantes(bigint, bigint)``
@@ -180,8 +185,9 @@ def register_score_functions(spark: SparkSession, loaded: DataFrame, stats: Data
     query calling them over a table of requests runs as one distributed plan.
     """
     registration_scores(loaded, stats).createOrReplaceTempView(SCORES_VIEW)
-    spark.sql(TOTAL_FUNCTION_SQL)
-    spark.sql(COMPARE_FUNCTION_SQL)
+    for statement in (TOTAL_FUNCTION_SQL, RECORD_FUNCTION_SQL, COMPARE_RECORDS_FUNCTION_SQL,
+                      COMPARE_FUNCTION_SQL):
+        spark.sql(statement)
 
 
 def sql_score_functions(spark: SparkSession, data_dir: str) -> DataFrame:
