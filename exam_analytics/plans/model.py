@@ -25,7 +25,7 @@ from exam_analytics.operators.participants import (essays as essay_rows, partici
                                                    unpivot_responses as unpivot)
 from exam_analytics.plans.inputs import job_root, loaded_rows, staged
 from exam_analytics.plans.sql import RESPONSES_SQL, SCHOOL_LINK_SQL, SITE_LINK_SQL, with_ctes
-from exam_analytics.schemas import SCHOOL_MATCH, SITE_MATCH
+from exam_analytics.schemas import PARTICIPANT_ATTRIBUTES, SCHOOL_MATCH, SITE_MATCH
 from exam_analytics.sources.lookups import seed_lookups
 from exam_analytics.sources.store import AppendLog, TableStore, new_run_id
 
@@ -149,12 +149,16 @@ def build_model(spark: SparkSession, loaded: DataFrame,
     """
     escola = schools if schools is not None else school_dimension(loaded)
     local = sites if sites is not None else exam_site_dimension(loaded)
-    links = link_rows(loaded, school_links(escola, with_id=True).drop("no_municipio_esc"),
-                      site_links(local, with_id=True).drop("no_municipio_prova"))
-    people = participant_rows(loaded).join(
-        links.select("nu_inscricao", "nu_ano", "id_escola", "id_local_prova"),
-        ["nu_inscricao", "nu_ano"], "left")
-    participante = people.select(*participant_rows(loaded).columns,
+    # The link ids are joined onto each participant's own projection, so
+    # only the small link tables are joined; staging rows never meet
+    # themselves in a join.
+    attrs = ("nu_inscricao", *PARTICIPANT_ATTRIBUTES)
+    base = loaded.select(*attrs, F.col("in_treineiro").alias("_trainee_code"),
+                         *SCHOOL_MATCH, *SITE_MATCH)
+    linked = link_rows(base, school_links(escola, with_id=True).drop("no_municipio_esc"),
+                       site_links(local, with_id=True).drop("no_municipio_prova"),
+                       keep=(*attrs, "_trainee_code"))
+    participante = linked.select(*attrs, (F.col("_trainee_code") > 0).alias("in_treineiro"),
                                  participant_id().alias("id_participante"),
                                  "id_escola", "id_local_prova")
     resposta = unpivot(loaded, with_ids=True)
