@@ -11,6 +11,8 @@ link tables are joined.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ from exam_analytics.operators.participants import (essays as essay_rows, partici
                                                    unpivot_responses as unpivot)
 from exam_analytics.plans.inputs import job_root, loaded_rows, staged
 from exam_analytics.plans.sql import RESPONSES_SQL, SCHOOL_LINK_SQL, SITE_LINK_SQL, with_ctes
-from exam_analytics.schemas import PARTICIPANT_ATTRIBUTES, SCHOOL_MATCH, SITE_MATCH
+from exam_analytics.schemas import (PARTICIPANT_ATTRIBUTES, SCHOOL_MATCH, SITE_MATCH,
+                                    STAGING_COLUMNS)
 from exam_analytics.sources.lookups import seed_lookups
 from exam_analytics.sources.store import AppendLog, TableStore, new_run_id
 
@@ -41,19 +44,36 @@ class ModelCheckError(RuntimeError):
 
 # ---- the load of staging ---------------------------------------------------
 
+CLASSIFIED = "linhas_classificadas"
+
+
 def write_staging_load(spark: SparkSession, data_dir: str) -> tuple[TableStore, str]:
-    """Load staging and keep the typed loaded rows and the quarantine as a committed run."""
-    load = staged(spark, data_dir)
+    """Load staging once and keep every distinct row with its reason as a committed run.
+
+    The loaded rows and the quarantine are both filters of that one stored
+    table, so the distinct aggregation runs once per load.
+    """
     store = TableStore(spark, job_root(spark, data_dir, "staging"))
-    run = store.write({"carga": load.loaded, QUARANTINE: load.quarantine})
+    run = store.write({CLASSIFIED: staged(spark, data_dir).classified})
     return store, run
 
 
+def stored_load(store: TableStore, run: str) -> tuple[DataFrame, DataFrame]:
+    """(loaded rows, quarantine) of a stored staging load."""
+    rows = store.read(run, CLASSIFIED)
+    loaded = rows.where(F.col("motivo").isNull()).select(
+        F.col("_reg").alias("nu_inscricao"),
+        *[c for c in STAGING_COLUMNS if c != "nu_inscricao"], "copias")
+    quarantine = rows.where(F.col("motivo").isNotNull()).select(
+        "nu_inscricao", "nu_ano", "motivo", "copias")
+    return loaded, quarantine
+
+
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read staging by name and type, split it into loaded and quarantined rows,
-    write both, and return the quarantine."""
+    write them, and return the quarantine."""
     store, run = write_staging_load(spark, data_dir)
-    return store.read(run, QUARANTINE).select("nu_inscricao", "nu_ano", "motivo", "copias")
+    return stored_load(store, run)[1]
 
 
 # ---- single tables -----------------------------------------------------------
@@ -180,27 +200,39 @@ def blocking_violations(tables: dict[str, DataFrame]) -> dict[str, int]:
         "resposta_participante.tx_resposta": length_violations(
             tables["resposta_participante"], {"tx_resposta": 50}, ["id_resposta"]),
     }
-    counts = {name: df.count() for name, df in checks.items()}
     nulls = null_counts(tables["resposta_participante"],
-                        ["id_participante", "tp_prova", "tp_presenca"]).collect()
-    counts.update({f"resposta_participante.{r.coluna}.not_null": r.nulos for r in nulls})
-    return {k: v for k, v in counts.items() if v}
+                        ["id_participante", "tp_prova", "tp_presenca"])
+    parts = [df.agg(F.lit(name).alias("regra"), F.count(F.lit(1)).alias("n"))
+             for name, df in checks.items()]
+    parts.append(nulls.select(F.concat(F.lit("resposta_participante."), "coluna",
+                                       F.lit(".not_null")).alias("regra"),
+                              F.col("nulos").alias("n")))
+    counts = reduce(DataFrame.unionByName, parts).where(F.col("n") > 0).collect()
+    return {r.regra: r.n for r in counts}
 
 
 def model_store(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore(spark, job_root(spark, data_dir, "model"))
 
 
-def publish_model(spark: SparkSession, store: TableStore, tables: dict[str, DataFrame],
+def publish_model(spark: SparkSession, store: TableStore, loaded: DataFrame,
                   quarantine: DataFrame) -> str:
     """Write the model into a new run, check it, and commit only if it passes.
 
-    Readers see committed runs only, so a failed check (or a stop midway)
-    leaves the previous model readable and unchanged.
+    The dimensions are written first and the participants are linked to the
+    stored copies, so no id is computed twice. Readers see committed runs
+    only, so a failed check (or a stop midway) leaves the previous model
+    readable and unchanged.
     """
     run = new_run_id()
+    for name in ("escola", "local_prova"):
+        builder = school_dimension if name == "escola" else exam_site_dimension
+        store.write_table(run, name, builder(loaded))
+    tables = build_model(spark, loaded, schools=store.read(run, "escola"),
+                         sites=store.read(run, "local_prova"))
     for name, df in tables.items():
-        store.write_table(run, name, df)
+        if name not in ("escola", "local_prova"):
+            store.write_table(run, name, df)
     store.write_table(run, QUARANTINE, quarantine)
     written = {name: store.read(run, name) for name in tables}
     bad = blocking_violations(written)
@@ -227,11 +259,9 @@ def normalize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The loaded staging rows are written first (cutting the lineage every
     model table shares), then the model is built from that copy.
     """
-    staging_store, staging_run = write_staging_load(spark, data_dir)
-    loaded = staging_store.read(staging_run, "carga")
-    quarantine = staging_store.read(staging_run, QUARANTINE)
+    loaded, quarantine = stored_load(*write_staging_load(spark, data_dir))
     store = model_store(spark, data_dir)
-    run = publish_model(spark, store, build_model(spark, loaded), quarantine)
+    run = publish_model(spark, store, loaded, quarantine)
     return table_counts(store, run)
 
 
