@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from exam_analytics.schemas import STAGING_COLUMNS
 
 from exam_analytics.session import source_key, storage_root
 from exam_analytics.sources.staging import StagingLoad, load_staging_rows
@@ -14,6 +17,28 @@ def staged(spark: SparkSession, data_dir: str) -> StagingLoad:
     return load_staging_rows(read_staging(spark, data_dir))
 
 
+def checkpointed(spark: SparkSession, data_dir: str) -> StagingLoad:
+    """The staging load with its distinct rows checkpointed once.
+
+    For jobs that read the loaded rows in many branches: the distinct
+    aggregation runs once, is written to the session's checkpoint folder
+    (shared by the cluster), and every branch scans only the columns it needs.
+    """
+    storage_root(spark)
+    classified = staged(spark, data_dir).classified.checkpoint(eager=True)
+    return split_classified(classified)
+
+
+def split_classified(classified: DataFrame) -> StagingLoad:
+    """Loaded rows and quarantine as filters of classified distinct rows."""
+    loaded = classified.where(F.col("motivo").isNull()).select(
+        F.col("_reg").alias("nu_inscricao"),
+        *[c for c in STAGING_COLUMNS if c != "nu_inscricao"], "copias")
+    quarantine = classified.where(F.col("motivo").isNotNull()).select(
+        "nu_inscricao", "nu_ano", "motivo", "copias")
+    return StagingLoad(loaded=loaded, quarantine=quarantine, classified=classified)
+
+
 def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded staging rows: one per (registration, year), registration as bigint."""
     return staged(spark, data_dir).loaded

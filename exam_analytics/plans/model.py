@@ -25,10 +25,9 @@ from exam_analytics.operators.integrity import (append_only_violations, key_viol
 from exam_analytics.operators.participants import (essays as essay_rows, participant_id,
                                                    participants as participant_rows,
                                                    unpivot_responses as unpivot)
-from exam_analytics.plans.inputs import job_root, loaded_rows, staged
+from exam_analytics.plans.inputs import job_root, loaded_rows, split_classified, staged
 from exam_analytics.plans.sql import RESPONSES_SQL, SCHOOL_LINK_SQL, SITE_LINK_SQL, with_ctes
-from exam_analytics.schemas import (PARTICIPANT_ATTRIBUTES, SCHOOL_MATCH, SITE_MATCH,
-                                    STAGING_COLUMNS)
+from exam_analytics.schemas import PARTICIPANT_ATTRIBUTES, SCHOOL_MATCH, SITE_MATCH
 from exam_analytics.sources.lookups import seed_lookups
 from exam_analytics.sources.store import AppendLog, TableStore, new_run_id
 
@@ -60,13 +59,8 @@ def write_staging_load(spark: SparkSession, data_dir: str) -> tuple[TableStore,
 
 def stored_load(store: TableStore, run: str) -> tuple[DataFrame, DataFrame]:
     """(loaded rows, quarantine) of a stored staging load."""
-    rows = store.read(run, CLASSIFIED)
-    loaded = rows.where(F.col("motivo").isNull()).select(
-        F.col("_reg").alias("nu_inscricao"),
-        *[c for c in STAGING_COLUMNS if c != "nu_inscricao"], "copias")
-    quarantine = rows.where(F.col("motivo").isNotNull()).select(
-        "nu_inscricao", "nu_ano", "motivo", "copias")
-    return loaded, quarantine
+    load = split_classified(store.read(run, CLASSIFIED))
+    return load.loaded, load.quarantine
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from exam_analytics.operators.broadcast import broadcast_if_small
 from exam_analytics.operators.dimensions import school_profiles
 from exam_analytics.operators.integrity import (key_violations, length_violations, null_counts,
                                                 orphan_values)
-from exam_analytics.plans.inputs import staged
+from exam_analytics.plans.inputs import checkpointed, staged
 from exam_analytics.plans.model import build_model
 from exam_analytics.plans.sql import RESPONSES_SQL, with_ctes
 from exam_analytics.schemas import SUBJECT_TAGS, SUBJECTS
-from exam_analytics.sources.staging import ANSWER_LIMIT
+from exam_analytics.sources.staging import ANSWER_LIMIT, StagingLoad
 from exam_analytics.sources.tables import (read_answer_keys, read_requests, read_staging,
                                            read_states)
 
@@ -37,9 +37,10 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def check_unique_registration_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_registration_year(spark: SparkSession, data_dir: str,
+                                   load: StagingLoad | None = None) -> DataFrame:
     """(registration, year) pairs that staging holds more than once, with their versions."""
-    rows = staged(spark, data_dir).classified
+    rows = (load or staged(spark, data_dir)).classified
     return (rows.where(F.col("_reg").isNotNull() & F.col("nu_ano").isNotNull())
             .groupBy(F.col("_reg").alias("nu_inscricao"), "nu_ano")
             .agg(F.sum("copias").alias("linhas"), F.count(F.lit(1)).alias("versoes"))
@@ -51,9 +52,10 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_counts(read_staging(spark, data_dir), NOT_NULL_COLUMNS)
 
 
-def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_lengths(spark: SparkSession, data_dir: str,
+                  load: StagingLoad | None = None) -> DataFrame:
     """Distinct staging rows with an answer string over the 50-character limit."""
-    rows = staged(spark, data_dir).classified
+    rows = (load or staged(spark, data_dir)).classified
     return length_violations(rows, ANSWER_COLUMNS, ["nu_inscricao", "nu_ano"]).select(
         "nu_inscricao", "nu_ano", "coluna", F.col("comprimento").cast("int"))
 
@@ -82,23 +84,29 @@ def foreign_key_orphans(spark: SparkSession, loaded: DataFrame, answer_keys: Dat
     return out
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, data_dir: str,
+                       load: StagingLoad | None = None) -> DataFrame:
     """Orphan codes in the model's references: administration, school, site,
     age band, participant and booklet."""
-    return foreign_key_orphans(spark, staged(spark, data_dir).loaded,
-                               read_answer_keys(spark, data_dir))
+    load = load or checkpointed(spark, data_dir)
+    return foreign_key_orphans(spark, load.loaded, read_answer_keys(spark, data_dir))
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts of every integrity rule of the load, in one plan."""
-    rows = staged(spark, data_dir).classified
+    """Violation counts of every integrity rule of the load, in one plan.
+
+    Nothing of the model is written: the distinct staging rows are
+    checkpointed once and every rule reads that copy.
+    """
+    load = checkpointed(spark, data_dir)
+    rows = load.classified
     counts = {
         "primary_key": check_primary_keys(spark, data_dir).agg(F.count(F.lit(1))),
         "unique_registration_year":
-            check_unique_registration_year(spark, data_dir).agg(F.count(F.lit(1))),
+            check_unique_registration_year(spark, data_dir, load).agg(F.count(F.lit(1))),
         "not_null": check_not_null(spark, data_dir).agg(F.sum("nulos")),
-        "length": check_lengths(spark, data_dir).agg(F.count(F.lit(1))),
-        "foreign_key": check_foreign_keys(spark, data_dir).agg(F.sum("linhas")),
+        "length": check_lengths(spark, data_dir, load).agg(F.count(F.lit(1))),
+        "foreign_key": check_foreign_keys(spark, data_dir, load).agg(F.sum("linhas")),
         "unparsable_registration": rows.agg(F.count_if(F.col("_reg").isNull())),
         "quarantined": rows.agg(F.count_if(F.col("motivo").isNotNull())),
     }

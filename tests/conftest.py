@@ -27,7 +27,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="exam-tests-")
     session = build_session(
         "local[4]", app_name="exam-analytics-tests", shuffle_partitions=4,
-        extra_conf={"spark.ui.enabled": "false",
+        extra_conf={"spark.ui.enabled": "false", "spark.driver.memory": "8g",
                     "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                     "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
