@@ -61,3 +61,44 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         lo, hi, frac = (F.col(f"_{name}_{k}") for k in ("lo", "hi", "frac"))
         out.append((lo + frac * (hi - lo)).cast("double").alias(name))
     return grouped.select(*out)
+
+
+def distribution(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                 probs: dict[str, float]) -> DataFrame:
+    """Count, sum, extremes, sample variance and exact percentiles per group, in one pass.
+
+    Every measure is computed from the per-(group, value) counts, so the
+    input is aggregated once. The variance is a two-pass sum over distinct
+    values weighted by their counts (numerically stable); sums of decimal
+    values stay exact. Output columns: the groups, ``n``, ``total``,
+    ``minimum``, ``maximum``, ``variance`` (NULL for one row) and one column
+    per entry of ``probs``. NULL values are ignored.
+    """
+    exact = isinstance(df.schema[value_col].dataType, DecimalType)
+    ranked = value_ranks(df.where(F.col(value_col).isNotNull()), group_cols, value_col)
+    v, c = F.col(value_col), F.col("_count")
+    group = Window.partitionBy(*group_cols)
+    ranked = ranked.withColumn("_total", F.sum(v * c).over(group))
+    mean = (F.col("_total") / F.col("_n")).cast("double")
+    ranked = ranked.withColumn("_sq", c * F.pow(v.cast("double") - mean, 2))
+    aggs = [F.max("_n").alias("n"), F.max("_total").alias("total"),
+            F.min(value_col).alias("minimum"), F.max(value_col).alias("maximum"),
+            F.sum("_sq").alias("_sq")]
+    for name, p in probs.items():
+        pos = F.lit(1) + F.lit(Decimal(str(p))) * (F.col("_n") - 1)
+        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
+        frac = pos - lo_rank
+        ranked = ranked.withColumn(f"_{name}_frac", frac if exact else frac.cast("double"))
+        aggs += [
+            F.min(F.when(_covers(lo_rank), v)).alias(f"_{name}_lo"),
+            F.min(F.when(_covers(hi_rank), v)).alias(f"_{name}_hi"),
+            F.max(F.col(f"_{name}_frac")).alias(f"_{name}_frac"),
+        ]
+    grouped = ranked.groupBy(*group_cols).agg(*aggs)
+    out = [F.col(c) for c in group_cols] + [
+        "n", "total", "minimum", "maximum",
+        F.when(F.col("n") > 1, F.col("_sq") / (F.col("n") - 1)).alias("variance")]
+    for name in probs:
+        lo, hi, frac = (F.col(f"_{name}_{k}") for k in ("lo", "hi", "frac"))
+        out.append((lo + frac * (hi - lo)).cast("double").alias(name))
+    return grouped.select(*out)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from exam_analytics.functions.scoring import is_regular, round_half_even
 from exam_analytics.operators.broadcast import broadcast_if_small
-from exam_analytics.operators.quantiles import exact_percentiles, value_ranks
+from exam_analytics.operators.quantiles import distribution, value_ranks
 from exam_analytics.plans.analyses import overall_score_rows
 from exam_analytics.plans.inputs import job_root, loaded_rows
 from exam_analytics.plans.sql import (AGE_BAND_SQL, ALL_OVERALL_SQL, OVERALL_SQL, RESPONSES_SQL,
@@ -30,31 +30,26 @@ SNAPSHOT_TABLE = "estatisticas_participante"
 SNAPSHOT_ROW_LIMIT = 10_000
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
-
-
 def score_statistics(scores: DataFrame, group_cols: Sequence[str], value: str,
                      round_mean: bool) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per group.
 
-    NULL group keys form their own group. Both parts are aggregations with
-    map-side combine; the quartiles go through per-value counts (see
-    :mod:`exam_analytics.operators.quantiles`).
+    NULL group keys form their own group. Everything comes from one
+    aggregation of the scores to per-(group, value) counts (see
+    :func:`exam_analytics.operators.quantiles.distribution`), so the input
+    is read and shuffled once. The mean of decimal scores is exact before
+    it is rounded.
     """
-    mean = F.avg(value)
-    basic = scores.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("quantidade"),
+    dist = distribution(scores, group_cols, value, QUARTILES)
+    mean = F.col("total") / F.col("n")
+    return dist.select(
+        *group_cols,
+        F.col("n").alias("quantidade"),
         (round_half_even(mean) if round_mean else mean).cast("double").alias("media"),
-        F.stddev_samp(value).alias("desvio_padrao"),
-        F.min(value).cast("double").alias("menor_nota"),
-        F.max(value).cast("double").alias("maior_nota"),
-    )
-    quartiles = exact_percentiles(scores, group_cols, value, QUARTILES)
-    return _null_safe_join(basic, quartiles, group_cols)
+        F.sqrt("variance").alias("desvio_padrao"),
+        F.col("minimum").cast("double").alias("menor_nota"),
+        F.col("maximum").cast("double").alias("maior_nota"),
+        *QUARTILES)
 
 
 def age_band_statistics_frame(loaded: DataFrame) -> DataFrame:
