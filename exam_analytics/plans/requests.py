@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exam_analytics.functions.labels import AGE_BAND_LABELS
 from exam_analytics.functions.scoring import overall_total_exact
 from exam_analytics.operators.broadcast import broadcast_if_small
 from exam_analytics.operators.participants import participants

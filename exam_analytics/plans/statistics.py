@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exam_analytics.functions.scoring import is_regular, round_half_even
+from exam_analytics.functions.scoring import round_half_even
 from exam_analytics.operators.broadcast import broadcast_if_small
 from exam_analytics.operators.quantiles import distribution, value_ranks
 from exam_analytics.plans.analyses import overall_score_rows
