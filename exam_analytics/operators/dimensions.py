@@ -12,7 +12,7 @@ first and join these small tables afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exam_analytics.operators.keys import dense_ids
@@ -45,16 +45,16 @@ def best_match(dimension: DataFrame, match_cols: tuple[str, ...], name_col: str,
                id_col: str | None = None) -> DataFrame:
     """One profile per match key: the smallest name, NULL last.
 
-    Keys holding a NULL never match in an equi-join, so they are dropped.
-    Returns the match columns, ``name_col`` and ``id_col`` when given.
+    Keys holding a NULL never match in an equi-join, so their rows are
+    harmless and are not filtered out (a filter here would be pushed below
+    the profiles' aggregation and keep it from being shared with other
+    branches of the same plan). Returns the match columns, ``name_col`` and
+    ``id_col`` when given.
     """
     keep = [F.col(name_col).isNull().alias("_null_name"), F.col(name_col).alias(name_col)]
     if id_col:
         keep.append(F.col(id_col).alias(id_col))
-    complete = dimension
-    for c in match_cols:
-        complete = complete.where(F.col(c).isNotNull())
-    best = complete.groupBy(*match_cols).agg(F.min(F.struct(*keep)).alias("_best"))
+    best = dimension.groupBy(*match_cols).agg(F.min(F.struct(*keep)).alias("_best"))
     cols = [f"_best.{name_col}"] + ([f"_best.{id_col}"] if id_col else [])
     return best.select(*match_cols, *cols)
 
@@ -72,8 +72,29 @@ def site_links(sites: DataFrame, with_id: bool = False) -> DataFrame:
 
 
 def loaded_school_links(loaded: DataFrame) -> DataFrame:
-    return school_links(school_profiles(loaded))
+    """Match key to linked school name, from the loaded rows' profiles.
+
+    Profiles without a municipality code are kept here: their key holds a
+    NULL and never matches, and leaving them in lets the plan share one
+    aggregation of the rows with other branches.
+    """
+    return school_links(loaded.select(*SCHOOL_ATTRIBUTES).distinct())
 
 
 def loaded_site_links(loaded: DataFrame) -> DataFrame:
     return site_links(site_profiles(loaded))
+
+
+def linked_totals(loaded: DataFrame, attrs: tuple[str, ...], match: tuple[str, ...],
+                  name_col: str, sums: dict[str, Column]) -> DataFrame:
+    """Per linkable match key: the linked profile's name and sums over the key's rows.
+
+    The rows are aggregated once per profile (``attrs``), with each entry
+    of ``sums`` summed as a conditional expression; both the link (smallest
+    name per key) and the per-key sums are derived from that one aggregate,
+    so the large rows are read and shuffled once and only per-profile rows
+    are joined.
+    """
+    profiles = loaded.groupBy(*attrs).agg(*[F.sum(e).alias(n) for n, e in sums.items()])
+    totals = profiles.groupBy(*match).agg(*[F.sum(n).alias(n) for n in sums])
+    return totals.join(best_match(profiles, match, name_col), list(match))

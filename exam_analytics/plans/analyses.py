@@ -8,7 +8,7 @@ rows never cross a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exam_analytics.functions.labels import (ADMINISTRATION_LABELS, SCHOOL_TYPE_LABELS,
@@ -17,13 +17,14 @@ from exam_analytics.functions.scoring import (attended_count, is_regular, mean_h
                                               objective_sum_exact, overall_total_exact,
                                               round_half_even)
 from exam_analytics.operators.broadcast import broadcast_if_small
-from exam_analytics.operators.dimensions import loaded_school_links, loaded_site_links
+from exam_analytics.operators.dimensions import linked_totals
 from exam_analytics.operators.topk import top_k
 from exam_analytics.plans.inputs import loaded_rows
 from exam_analytics.plans.sql import (AGE_BAND_SQL, ALL_OVERALL_SQL, OBJECTIVE_SQL,
                                       OVERALL_SQL, RESPONSES_SQL, SCHOOL_LINK_SQL,
                                       SITE_LINK_SQL, with_ctes)
-from exam_analytics.schemas import SCHOOL_MATCH, SITE_MATCH
+from exam_analytics.schemas import (SCHOOL_ATTRIBUTES, SCHOOL_MATCH, SITE_ATTRIBUTES,
+                                    SITE_MATCH)
 from exam_analytics.sources.lookups import age_bands
 from exam_analytics.sources.tables import read_states
 
@@ -84,36 +85,41 @@ def participants_by_school_type(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---- rankings -----------------------------------------------------------
 
-def school_name_means(loaded: DataFrame, scores: DataFrame, *group: str) -> DataFrame:
-    """Sum and count of ``scores.nota_final`` per linked school name (and ``group``).
+def one_if(cond: Column) -> Column:
+    """1 where ``cond`` holds, else 0 (a count as a sum)."""
+    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
-    ``scores`` carries the five school match columns. It is aggregated per
-    match key before the join to the link table.
-    """
-    per_key = (scores.groupBy(*SCHOOL_MATCH)
-               .agg(F.sum("nota_final").alias("_sum"), F.count(F.lit(1)).alias("_n")))
-    linked = per_key.join(loaded_school_links(loaded), list(SCHOOL_MATCH))
-    return (linked.groupBy(*group, "no_municipio_esc")
-            .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("participantes")))
+
+def school_name_means(loaded: DataFrame, eligible: Column, value: Column, *group: str
+                      ) -> DataFrame:
+    """Sum (``_sum``) and count (``participantes``) of ``value`` over ``eligible``
+    rows, per linked school name (and ``group`` columns of the match key)."""
+    totals = linked_totals(loaded, SCHOOL_ATTRIBUTES, SCHOOL_MATCH, "no_municipio_esc",
+                           {"_sum": F.when(eligible, value), "participantes": one_if(eligible)})
+    return (totals.groupBy(*group, "no_municipio_esc")
+            .agg(F.sum("_sum").alias("_sum"), F.sum("participantes").alias("participantes"))
+            .where(F.col("participantes") > 0))
+
+
+def objective_eligible() -> Column:
+    return is_regular() & (attended_count() > 0)
 
 
 def top_municipalities_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten linked school municipality names with the highest mean objective score."""
-    loaded = loaded_rows(spark, data_dir)
-    scores = objective_score_rows(loaded, *SCHOOL_MATCH)
-    means = school_name_means(loaded, scores).select(
+    means = school_name_means(loaded_rows(spark, data_dir), objective_eligible(),
+                              objective_sum_exact()).select(
         "no_municipio_esc",
-        (F.col("_sum") / F.col("participantes")).cast("double").alias("media_nota"))
+        (F.col("_sum").cast("double") / F.col("participantes")).alias("media_nota"))
     return top_k(means, [F.desc("media_nota"), F.asc_nulls_last("no_municipio_esc")], TOP)
 
 
 def absences_by_site(loaded: DataFrame, subject: str = "cn") -> DataFrame:
     """Absentees (attendance 0) in ``subject`` per linked site name and abbreviation."""
-    per_key = (loaded.where(F.col(f"tp_presenca_{subject}") == 0)
-               .groupBy(*SITE_MATCH).agg(F.count(F.lit(1)).alias("_n")))
-    linked = per_key.join(loaded_site_links(loaded), list(SITE_MATCH))
-    return (linked.groupBy("no_municipio_prova", "sg_uf_prova")
-            .agg(F.sum("_n").alias("quantidade")))
+    totals = linked_totals(loaded, SITE_ATTRIBUTES, SITE_MATCH, "no_municipio_prova",
+                           {"_n": one_if(F.col(f"tp_presenca_{subject}") == 0)})
+    return (totals.groupBy("no_municipio_prova", "sg_uf_prova")
+            .agg(F.sum("_n").alias("quantidade")).where(F.col("quantidade") > 0))
 
 
 def top_absence_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +131,13 @@ def top_absence_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_essay_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten highest essay means per school state, municipality and administration."""
-    loaded = loaded_rows(spark, data_dir)
-    per_key = (loaded.where(is_regular() & F.col("nu_nota_redacao").isNotNull())
-               .groupBy(*SCHOOL_MATCH)
-               .agg(F.sum(F.col("nu_nota_redacao").cast("long")).alias("_sum"),
-                    F.count(F.lit(1)).alias("_n")))
+    eligible = is_regular() & F.col("nu_nota_redacao").isNotNull()
+    totals = linked_totals(
+        loaded_rows(spark, data_dir), SCHOOL_ATTRIBUTES, SCHOOL_MATCH, "no_municipio_esc",
+        {"_sum": F.when(eligible, F.col("nu_nota_redacao").cast("long")),
+         "_n": one_if(eligible)})
     states = broadcast_if_small(read_states(spark, data_dir))
-    linked = (per_key.join(loaded_school_links(loaded), list(SCHOOL_MATCH))
+    linked = (totals.where(F.col("_n") > 0)
               .join(states, F.col("co_uf_esc") == F.col("COD"), "left"))
     groups = (linked.groupBy(F.col("SIGLA").alias("uf"),
                              F.col("no_municipio_esc").alias("municipio"),
