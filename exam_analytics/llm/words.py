@@ -96,8 +96,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text; ``lower`` compares A-Z as a-z."""
+def find_words(texts: pa.Array, lower: bool = False, trim: bytes = b"") -> Words:
+    """Words of every text.
+
+    ``lower`` compares A-Z as a-z. Up to two characters of ``trim`` at the start
+    and four at the end of a word are left out, but never the whole word.
+    """
     data, offsets = text_bytes(texts)
     wordy = ~_SPACE[data]
     opens = wordy.copy()
@@ -109,6 +113,13 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     lasts = offsets[1:][np.diff(offsets) > 0] - 1
     closes[lasts] = wordy[lasts]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    if trim:
+        marks = np.zeros(256, bool)
+        marks[list(trim)] = True
+        for _ in range(2):
+            starts = starts + (marks[data[starts]] & (ends - starts > 1))
+        for _ in range(4):
+            ends = ends - (marks[data[ends - 1]] & (ends - starts > 1))
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets),
                  _word_hashes(data, starts, ends, _LOWER_CODES if lower else _BYTE_CODES))
 
