@@ -73,7 +73,7 @@ def _spot(*keys: Column) -> Column:
 def _ring(spark: SparkSession, shards: int) -> DataFrame:
     """Arcs of the ring: those with ``low <= spot < high`` belong to ``place`` of ``shard``."""
     keys = spark.range(shards * PLACES_PER_SHARD).select(
-        (F.col("id") % shards).cast("int").alias("shard"),
+        F.floor(F.col("id") / PLACES_PER_SHARD).cast("int").alias("shard"),
         _spot(F.lit("place"), F.col("id")).alias("high"))
     around, everything = Window.orderBy("high", "shard"), Window.partitionBy()
     arcs = keys.select("shard", F.row_number().over(around).alias("place"),

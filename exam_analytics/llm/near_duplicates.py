@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .components import connected_components
-from .scratch import store
+from .scratch import free_name, store
 from .words import Words, find_words, mix, slices, window_hashes
 
 RARITY_BITS = 20
@@ -80,9 +80,10 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                         F.when(kept.n_shingles == 0, kept.row).alias("alone"),
                         ).agg(F.min(F.struct("row", "doc_id", "text_key")).alias("first"))
     kept = kept.select("first.doc_id", "first.text_key").distinct()
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    same = keyed.doc_id.eqNullSafe(kept.doc_id) & (keyed.text_key == kept.text_key)
-    return (keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    key = free_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = keyed.doc_id.eqNullSafe(kept.doc_id) & (keyed[key] == kept.text_key)
+    return (keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", key])
             .select(docs.columns))
 
 

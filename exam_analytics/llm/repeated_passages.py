@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .scratch import free_name
 from .words import Words, find_words, slices, window_hashes
 
 SLICE_BYTES = 4_000_000
@@ -39,11 +40,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     """
     added = ("n_words", "n_removed", "kept_text", "removed")
     docs = docs.drop(*added)
-    row = F.xxhash64("doc_id", "text")
+    row, own, gone = F.xxhash64("doc_id", "text"), free_name(docs, "row"), free_name(docs, "gone")
     found = _repeated_windows(docs.select(row.alias("row"), F.coalesce(
         "doc_id", F.lit(NO_ID)).alias("doc_id"), "text"), length)
-    gone = found.groupBy("row").agg(F.collect_set("at").alias("gone"))
-    keyed = docs.withColumn("row", row).join(gone, "row", "left").drop("row")
+    found = found.groupBy(F.col("row").alias(own)).agg(F.collect_set("at").alias(gone))
+    keyed = docs.withColumn(own, row).join(found, own, "left").drop(own)
     schema = docs.schema.simpleString()[7:-1]
     return keyed.mapInArrow(_cut(length), f"{schema},n_words:bigint,n_removed:bigint,"
                             "kept_text:string,removed:array<struct<first:int,end:int>>")
@@ -124,7 +125,7 @@ def _cut(length: int):
         for batch in batches:
             for part in slices(batch, limit=SLICE_BYTES):
                 words = find_words(part.column("text"))
-                gone = part.column("gone")
+                gone = part.columns[-1]
                 flat = gone.flatten().to_numpy(zero_copy_only=False)
                 counts = gone.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 starts = np.repeat(words.bounds[:-1], counts) + flat
@@ -138,14 +139,12 @@ def _cut(length: int):
                     texts.append(text)
                     passages.append(spans)
                     removed.append(int(covered[low:high].sum()))
-                columns = [c for n, c in zip(part.schema.names, part.columns) if n != "gone"]
-                names = [n for n in part.schema.names if n != "gone"]
-                yield pa.RecordBatch.from_arrays(columns + [
+                yield pa.RecordBatch.from_arrays(part.columns[:-1] + [
                     pa.array(np.diff(words.bounds)), pa.array(removed, pa.int64()),
                     pa.array(texts, pa.binary()).cast(pa.string()),
                     pa.array(passages, pa.list_(pa.struct([("first", pa.int32()),
                                                            ("end", pa.int32())]))),
-                ], names + ["n_words", "n_removed", "kept_text", "removed"])
+                ], part.schema.names[:-1] + ["n_words", "n_removed", "kept_text", "removed"])
     return cut
 
 
