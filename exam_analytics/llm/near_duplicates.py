@@ -9,9 +9,10 @@ both, so only documents that meet in such a prefix are compared.
 2. Write each document's set, its hash and its prefix. Equal sets are one node.
 3. Keep prefix n-grams held by two nodes of comparable length, and drop those
    whose holders all meet in an earlier one already.
-4. Compare the nodes of each n-gram: length, positional and suffix filters
-   first, exact overlaps for what is left. Links that join nothing new are not
-   written. Larger groups are compared block against block.
+4. Compare the nodes of each n-gram: length, positional and suffix filters on
+   small counts of their n-grams first, then the whole sets of what is left.
+   Links that join nothing new are not written. Larger groups are compared
+   block against block.
 5. Connect the links.
 
 Texts are compared by 32-bit marks of their n-grams inside a pair, and by
@@ -36,7 +37,8 @@ from .words import Words, find_words, mix, slices, window_hashes
 
 RARITY_BITS = 20
 BLOCK_NODES = 1500
-SUFFIX_RANGES = 16
+RANGE_SIZE = 8
+MOST_RANGES = 64
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -53,7 +55,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     levels = _rarity_levels(docs, words)
     schema = ("doc_id bigint, text_key bigint, row bigint, n_shingles bigint, node bigint, "
-              "prefix array<bigint>, marks binary")
+              "prefix array<bigint>, ranges binary, marks binary")
     sets = store(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         _sets_of(words, percent, docs.sparkSession.sparkContext.broadcast(levels)), schema), "sets")
     members = sets.select("doc_id", "text_key", "row", "n_shingles", "node")
@@ -124,7 +126,7 @@ def _sets_of(words: int, percent: int, levels):
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch):
-                sizes, nodes, prefixes, marks = [], [], [], []
+                sizes, nodes, prefixes, ranges, marks = [], [], [], [], []
                 for grams in _shingles(find_words(part.column("text"), lower=True), words):
                     rare = levels.value[grams >> np.uint64(64 - RARITY_BITS)].astype(np.uint64)
                     tokens = np.unique((rare << np.uint64(56)) | (grams & np.uint64(2**56 - 1)))
@@ -134,19 +136,29 @@ def _sets_of(words: int, percent: int, levels):
                     nodes.append(mix(tokens ^ mix(places)).sum(dtype=np.uint64))
                     prefixes.append(tokens[:size - (percent * size + 99) // 100 + 1]
                                     if size else tokens)
-                    marks.append(np.sort(tokens.astype(np.uint32)).tobytes())
+                    own = np.sort(tokens.astype(np.uint32))
+                    ranges.append(_range_counts(own).tobytes())
+                    marks.append(own.tobytes())
                 ends = np.cumsum([0] + [len(p) for p in prefixes]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").cast(pa.int64()), part.column("text_key"),
                     pa.array(np.arange(row, row + len(sizes))), pa.array(sizes, pa.int64()),
                     pa.array(np.array(nodes, np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(ends, np.concatenate(prefixes).view(np.int64)),
-                    pa.array(marks, pa.binary()),
-                ], ["doc_id", "text_key", "row", "n_shingles", "node", "prefix", "marks"])
+                    pa.array(ranges, pa.binary()), pa.array(marks, pa.binary()),
+                ], ["doc_id", "text_key", "row", "n_shingles", "node", "prefix", "ranges", "marks"])
                 row += len(sizes)
     return build
 
 
+def _range_counts(marks: np.ndarray) -> np.ndarray:
+    """How many marks lie in each of 2**k equal ranges, about ``RANGE_SIZE`` in each."""
+    bits = max(0, math.ceil(math.log2(max(1, len(marks)) / RANGE_SIZE)))
+    counts = np.bincount((marks.astype(np.uint64) >> np.uint64(32 - bits)).astype(np.int64),
+                         minlength=1 << bits)
+    return counts.astype(np.uint16)
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Enough links between nodes to connect every pair that is similar enough."""
     rows = sets.where("n_shingles > 0").select("node", F.col("n_shingles").alias("size"),
@@ -171,13 +183,17 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     first = sets.groupBy("node").agg(F.min("row").alias("row"))
     chosen = rows.select("node").distinct().join(first, "node").select("row")
-    marks = sets.select("row", "node", "marks").join(chosen, "row").select("node", "marks")
+    nodes = store(sets.select("row", "node", "ranges", "marks").join(chosen, "row").drop("row"),
+                  "nodes")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = rows.join(marks, "node").withColumn("block", block).withColumn(
+    dealt = rows.join(nodes.select("node", "ranges"), "node").withColumn("block", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumn("pair", F.struct(F.least("block", "other").alias("a"),
-                                              F.greatest("block", "other").alias("b")))
-    return dealt.groupBy("gram", "band", "pair").applyInArrow(
+    dealt = dealt.withColumn("pair", F.least("block", "other").cast("bigint") * (1 << 31)
+                             + F.greatest("block", "other"))
+    group = ("gram", "band", "pair")
+    close = store(dealt.select(*group, "node", "size", "place", "ranges").groupBy(*group).applyInArrow(
+        _promising(percent), "gram bigint, band int, pair bigint, node bigint, place int"), "close")
+    return close.join(nodes.select("node", "marks"), "node").groupBy(*group).applyInArrow(
         _compare(percent), "a bigint, b bigint")
 
 
@@ -206,26 +222,42 @@ def similar(sets: list[np.ndarray], places: np.ndarray, percent: int) -> np.ndar
     ``places`` is where the n-gram that brought the sets together stands in
     each; pairs that share an earlier one may be left out.
     """
-    sizes = np.array([len(s) for s in sets], np.int64)
+    open_pairs, need = _possible(np.array([len(s) for s in sets], np.int64), places, percent)
+    live = np.flatnonzero(open_pairs.any(axis=1))
+    return open_pairs & (_overlaps(sets, live) >= need) if len(live) else open_pairs
+
+
+def _possible(sizes: np.ndarray, places: np.ndarray, percent: int):
+    """Pairs that sizes and places allow, and the shared n-grams each pair needs."""
     total = sizes[:, None] + sizes[None, :]
     need = -(-percent * total // (100 + percent))
-    smaller = np.minimum(sizes[:, None], sizes[None, :])
-    open_pairs = 100 * smaller >= percent * np.maximum(sizes[:, None], sizes[None, :])
-    rest = sizes - places
+    smaller, rest = np.minimum(sizes[:, None], sizes[None, :]), sizes - places
+    open_pairs = 100 * smaller >= percent * (total - smaller)
     open_pairs &= np.minimum(rest[:, None], rest[None, :]) >= need
     np.fill_diagonal(open_pairs, False)
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    marks = np.concatenate(sets)
-    ranges = np.zeros((len(sets), SUFFIX_RANGES), np.int64)
-    np.add.at(ranges, (owners, marks >> np.uint32(28)), 1)
-    bound = np.zeros_like(total)
-    for part in ranges.T:
-        bound += np.minimum(part[:, None], part[None, :])
-    open_pairs &= bound >= need
-    live = np.flatnonzero(open_pairs.any(axis=1))
-    if not len(live):
-        return open_pairs
-    return open_pairs & (_overlaps(sets, live) >= need)
+    return open_pairs, need
+
+
+def _promising(percent: int):
+    """Keep the rows that may have a partner by the n-grams in each range."""
+    def promising(group: pa.Table) -> pa.Table:
+        open_pairs, need = _possible(group.column("size").to_numpy(),
+                                     group.column("place").to_numpy(), percent)
+        live = np.flatnonzero(open_pairs.any(axis=1))
+        if len(live):
+            counts = [np.frombuffer(r.as_py(), np.uint16)
+                      for r in group.column("ranges").take(pa.array(live))]
+            width = min(len(c) for c in counts)
+            if len(live) > MOST_RANGES:
+                width = min(width, MOST_RANGES)
+            counts = np.stack([c.reshape(width, -1).sum(axis=1) for c in counts]).astype(np.int32)
+            shared = np.zeros((len(live), len(live)), np.int32)
+            for column in counts.T:
+                shared += np.minimum(column[:, None], column[None, :])
+            near = np.ix_(live, live)
+            live = live[(open_pairs[near] & (shared >= need[near])).any(axis=1)]
+        return group.select(["gram", "band", "pair", "node", "place"]).take(pa.array(live))
+    return promising
 
 
 def _overlaps(sets: list[np.ndarray], live: np.ndarray) -> np.ndarray:

@@ -170,11 +170,13 @@ def _merge(key: int, group: pa.Table, length: int) -> pa.Table:
     return pa.Table.from_batches([packer.take(last=True)])
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pieces of all documents in sequences of 4,096 tokens, with a checksum of each piece.
+def default_tokenizer() -> str:
+    """The file ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    The tokenizer is ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names.
-    """
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents in sequences of 4,096 tokens, with a checksum of each piece."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = pack_documents(docs, default_tokenizer())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -96,10 +96,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False, trim: bytes = b"") -> Words:
+def find_words(texts: pa.Array, lower: bool = False, trim: bytes = b"",
+               latin: bool = False) -> Words:
     """Words of every text.
 
-    ``lower`` compares A-Z as a-z. Up to two characters of ``trim`` at the start
+    ``lower`` compares A-Z as a-z, ``latin`` also letters like É as é. Up to two characters of ``trim`` at the start
     and four at the end of a word are left out, but never the whole word.
     """
     data, offsets = text_bytes(texts)
@@ -121,7 +122,16 @@ def find_words(texts: pa.Array, lower: bool = False, trim: bytes = b"") -> Words
         for _ in range(4):
             ends = ends - (marks[data[ends - 1]] & (ends - starts > 1))
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets),
-                 _word_hashes(data, starts, ends, _LOWER_CODES if lower else _BYTE_CODES))
+                 _word_hashes(_small_latin(data) if latin else data, starts, ends,
+                              _LOWER_CODES if lower else _BYTE_CODES))
+
+
+def _small_latin(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with U+00C0 to U+00DE in lower case."""
+    small = data.copy()
+    large = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    small[1:][large] += np.uint8(32)
+    return small
 
 
 def _word_hashes(data, starts, ends, codes) -> np.ndarray:
