@@ -112,7 +112,8 @@ def templates(texts: pa.Array) -> tuple[Words, np.ndarray]:
     opens = np.ones(len(hashes), bool)
     opens[1:] = np.isin(after[:-1], list(b".!?")) | (lines[starts[1:]] != lines[ends[:-1] - 1])
     opens[words.bounds[:-1][words.bounds[:-1] < len(hashes)]] = True
-    shouted = capital(ends - 1) & (ends - starts > 1)
+    last = np.where(data[ends - 1] >= 0x80, ends - 2, ends - 1)
+    shouted = capital(last) & (last > starts)
     name = capital(starts) & ~opens & ~shouted & ~number & ~unit
     kinds = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0))
     slots = np.where(kinds > 0, hashes, np.uint64(0)).view(np.int64)
