@@ -174,8 +174,8 @@ def _document_windows(sizes: list[int], bitmap):
                 for size in sizes:
                     at, keys = _window_keys(words, size)
                     starts = keys.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
-                    near = np.flatnonzero(
-                        bits[starts >> np.uint64(3)] >> (starts & np.uint64(7)).astype(np.uint8) & 1)
+                    bit = (starts & np.uint64(7)).astype(np.uint8)
+                    near = np.flatnonzero(bits[starts >> np.uint64(3)] >> bit & 1)
                     at = at[near]
                     own = part.select(["doc_id", "row"]).take(pa.array(owner[at]))
                     values = [slots[i:i + size] for i in at]

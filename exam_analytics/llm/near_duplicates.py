@@ -35,7 +35,7 @@ from .components import connected_components
 from .scratch import free_name, store
 from .words import Words, find_words, mix, slices, window_hashes
 
-RARITY_BITS = 20
+RARITY_BITS = 18
 BLOCK_NODES = 1500
 RANGE_SIZE = 8
 MOST_RANGES = 64
@@ -156,7 +156,7 @@ def _range_counts(marks: np.ndarray) -> np.ndarray:
     bits = max(0, math.ceil(math.log2(max(1, len(marks)) / RANGE_SIZE)))
     counts = np.bincount((marks.astype(np.uint64) >> np.uint64(32 - bits)).astype(np.int64),
                          minlength=1 << bits)
-    return counts.astype(np.uint16)
+    return counts.clip(max=65535).astype(np.uint16)
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -171,32 +171,41 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     rows = store(rows.withColumn("own", band).withColumn(
         "band", F.explode(F.array(F.col("own"), F.col("own") + 1))), "grams")
     rows = _with_partners(rows)
-    order = Window.partitionBy("node", "band").orderBy("place")
-    rows = rows.withColumn("before", F.lag("gram").over(order))
-    earlier = rows.groupBy("gram", "band").agg(
-        F.count("*").alias("holders"), F.count("before").alias("known"),
-        F.min("before").alias("low"), F.max("before").alias("high"))
-    needed = earlier.where("known < holders or low <> high").select(
-        "gram", "band", F.ceil(F.col("holders") / BLOCK_NODES).cast("int").alias("blocks"))
-    rows = rows.join(needed, ["gram", "band"])
-    rows = store(rows.select("gram", "band", "own", "node", "size", "place", "blocks"), "grams")
-
-    first = sets.groupBy("node").agg(F.min("row").alias("row"))
-    chosen = rows.select("node").distinct().join(first, "node").select("row")
-    nodes = store(sets.select("row", "node", "ranges", "marks").join(chosen, "row").drop("row"),
-                  "nodes")
+    rows = rows.join(_first_meetings(rows), ["gram", "band"]).withColumn(
+        "blocks", F.ceil(F.col("holders") / BLOCK_NODES).cast("int"))
+    rows = store(rows.select("gram", "band", "node", "size", "place", "blocks"), "grams")
+
+    first = store(sets.groupBy("node").agg(F.min("row").alias("row")), "first")
+
+    def with_set(rows: DataFrame, part: str) -> DataFrame:
+        chosen = rows.select("node").distinct().join(first, "node")
+        return rows.join(sets.select("row", part).join(chosen, "row").drop("row"), "node")
+
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = rows.join(nodes.select("node", "ranges"), "node").withColumn("block", block).withColumn(
+    dealt = with_set(rows, "ranges").withColumn("block", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumn("pair", F.least("block", "other").cast("bigint") * (1 << 31)
                              + F.greatest("block", "other"))
     group = ("gram", "band", "pair")
-    close = store(dealt.select(*group, "node", "size", "place", "ranges").groupBy(*group).applyInArrow(
+    dealt = dealt.select(*group, "node", "size", "place", "ranges")
+    close = store(dealt.groupBy(*group).applyInArrow(
         _promising(percent), "gram bigint, band int, pair bigint, node bigint, place int"), "close")
-    return close.join(nodes.select("node", "marks"), "node").groupBy(*group).applyInArrow(
+    met = _first_meetings(close.select("gram", "band", "node", "place").distinct())
+    close = store(close.join(met, ["gram", "band"]).select(*group, "node", "place"), "close")
+    return with_set(close, "marks").groupBy(*group).applyInArrow(
         _compare(percent), "a bigint, b bigint")
 
 
+def _first_meetings(rows: DataFrame) -> DataFrame:
+    """N-grams and bands, but for those whose holders all share the same earlier one."""
+    order = Window.partitionBy("node", "band").orderBy("place")
+    rows = rows.withColumn("before", F.lag("gram").over(order))
+    return rows.groupBy("gram", "band").agg(
+        F.count("*").alias("holders"), F.count("before").alias("known"),
+        F.min("before").alias("low"), F.max("before").alias("high")).where(
+        "known < holders or low <> high").select("gram", "band", "holders")
+
+
 def _with_partners(rows: DataFrame) -> DataFrame:
     """Rows whose n-gram has another node in the same band, at least one of that very size."""
     met = rows.groupBy("gram", "band").agg(

@@ -100,8 +100,9 @@ def find_words(texts: pa.Array, lower: bool = False, trim: bytes = b"",
                latin: bool = False) -> Words:
     """Words of every text.
 
-    ``lower`` compares A-Z as a-z, ``latin`` also letters like É as é. Up to two characters of ``trim`` at the start
-    and four at the end of a word are left out, but never the whole word.
+    ``lower`` compares A-Z as a-z, ``latin`` also letters like É as é. Up to two
+    characters of ``trim`` at the start and four at the end of a word are left
+    out, but never the whole word.
     """
     data, offsets = text_bytes(texts)
     wordy = ~_SPACE[data]
