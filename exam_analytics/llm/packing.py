@@ -27,7 +27,9 @@ from .words import slices, text_bytes
 OPEN_SEQUENCES = 64
 MERGED_TASKS = 256
 END_OF_TEXT = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
+WORDS_AT_ONCE = 1000
+SEPARATOR = b"<|endoftext|>"
 
 _FIELDS = (("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()),
            ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
@@ -64,6 +66,7 @@ class WordEncoder:
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(model)
+        self.separator = self.tokenizer.token_to_id(SEPARATOR.decode())
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -72,14 +75,27 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         fresh = list(set().union(*split) - self.known.keys())
-        for first in range(0, len(fresh), 5000):
-            some = fresh[first:first + 5000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in some],
-                                                     add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(some, found))
+        for first in range(0, len(fresh), WORDS_AT_ONCE):
+            self._learn(fresh[first:first + WORDS_AT_ONCE])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words as one text, with a special token between them to tell them apart."""
+        text = SEPARATOR.join(words).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+                       "<u4")
+        cuts = np.flatnonzero(ids == self.separator)
+        if len(cuts) == len(words) - 1:
+            data, starts = ids.tobytes(), [0, *(4 * (cuts + 1)).tolist()]
+            ends = [*(4 * cuts).tolist(), len(data)]
+            self.known.update((w, data[a:b]) for w, a, b in zip(words, starts, ends))
+        else:  # a word holds the special token itself
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in words],
+                                                     add_special_tokens=False)
+            self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(words, found))
+
+
 @lru_cache(maxsize=1)
 def word_encoder(model: str) -> WordEncoder:
     return WordEncoder(model)
