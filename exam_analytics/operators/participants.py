@@ -16,20 +16,20 @@ def participants(loaded: DataFrame) -> DataFrame:
 
 
 def participant_id(reg: Column | str = "nu_inscricao", year: Column | str = "nu_ano") -> Column:
-    """Packed participant id ``registration * 10000 + year``.
+    """Participant id, packed from registration and year: unique for every pair of them.
 
-    NULL when the registration is too large to pack into a bigint or the
-    year is outside 0-9999; the model's key check then refuses the load.
+    A decimal, as a registration of 18 digits leaves no room for the year in a bigint.
     """
     reg = F.col(reg) if isinstance(reg, str) else reg
     year = F.col(year) if isinstance(year, str) else year
-    packed = F.try_add(F.try_multiply(reg, F.lit(10000).cast("long")), year.cast("long"))
-    return F.when(year.between(0, 9999), packed)
+    return (reg.cast("decimal(19,0)") * F.lit(10**10).cast("decimal(11,0)")
+            + (year.cast("bigint") + F.lit(2**31)).cast("decimal(10,0)")).cast("decimal(31,0)")
 
 
 def response_id(pid: Column, subject_index: Column) -> Column:
-    """Answer-sheet id ``participant id * 4 + subject index``, NULL on overflow."""
-    return F.try_add(F.try_multiply(pid, F.lit(4).cast("long")), subject_index.cast("long"))
+    """Answer-sheet id ``participant id * 4 + subject index``."""
+    return (pid * F.lit(4).cast("decimal(1,0)") + subject_index.cast("decimal(1,0)")).cast(
+        "decimal(33,0)")
 
 
 def subject_structs(with_index: bool = False) -> Column:

@@ -22,7 +22,7 @@ from exam_analytics.operators.topk import top_k
 from exam_analytics.plans.inputs import loaded_rows
 from exam_analytics.plans.sql import (AGE_BAND_SQL, ALL_OVERALL_SQL, OBJECTIVE_SQL,
                                       OVERALL_SQL, RESPONSES_SQL, SCHOOL_LINK_SQL,
-                                      SITE_LINK_SQL, with_ctes)
+                                      SITE_LINK_SQL, STATS_SQL, with_ctes)
 from exam_analytics.schemas import (SCHOOL_ATTRIBUTES, SCHOOL_MATCH, SITE_ATTRIBUTES,
                                     SITE_MATCH)
 from exam_analytics.sources.lookups import age_bands
@@ -109,9 +109,10 @@ def top_municipalities_by_score(spark: SparkSession, data_dir: str) -> DataFrame
     """Ten linked school municipality names with the highest mean objective score."""
     means = school_name_means(loaded_rows(spark, data_dir), objective_eligible(),
                               objective_sum_exact()).select(
-        "no_municipio_esc",
+        "no_municipio_esc", (F.col("_sum") / F.col("participantes")).alias("_mean"),
         (F.col("_sum").cast("double") / F.col("participantes")).alias("media_nota"))
-    return top_k(means, [F.desc("media_nota"), F.asc_nulls_last("no_municipio_esc")], TOP)
+    # Exact means decide the order: equal ones may differ once they are doubles.
+    return top_k(means, [F.desc("_mean"), F.asc_nulls_last("no_municipio_esc")], TOP).drop("_mean")
 
 
 def absences_by_site(loaded: DataFrame, subject: str = "cn") -> DataFrame:
@@ -198,22 +199,22 @@ WHERE r.tp_prova = 'CN' AND r.tp_presenca = 0
 GROUP BY l.prova_nome, l.prova_uf
 ORDER BY quantidade DESC, no_municipio_prova NULLS LAST, sg_uf_prova NULLS LAST LIMIT 10""")
 
-TOP_ESSAY_MEANS_SQL = with_ctes(SCHOOL_LINK_SQL, select="""
-SELECT l.escola_nome AS municipio, uf.SIGLA AS uf,
-       CASE l.escola_adm WHEN 1 THEN 'Federal' WHEN 2 THEN 'Estadual' WHEN 3 THEN 'Municipal'
-                         WHEN 4 THEN 'Privada' ELSE 'Não informado' END AS esfera,
-       ((200 * sum(p.nu_nota_redacao) + count(*)) // (2 * count(*))) / 100.0 AS media_redacao
-FROM loaded p JOIN school_link l USING (nu_inscricao, nu_ano)
-LEFT JOIN estados uf ON uf.COD = l.escola_uf
-WHERE p.in_treineiro = 0 AND p.nu_nota_redacao IS NOT NULL
-GROUP BY uf.SIGLA, l.escola_nome, l.escola_adm
-ORDER BY avg(p.nu_nota_redacao) DESC, uf NULLS LAST, municipio NULLS LAST,
-         l.escola_adm NULLS LAST
-LIMIT 10""")
-
-TOP_AGE_BANDS_SQL = with_ctes(RESPONSES_SQL, ALL_OVERALL_SQL, OVERALL_SQL, AGE_BAND_SQL, select="""
-SELECT f.descricao, round_even(avg(o.nota_final), 0) AS media_nota
-FROM overall o JOIN loaded p USING (nu_inscricao, nu_ano)
-JOIN faixa f ON f.cd_tipo = p.tp_faixa_etaria
-GROUP BY f.descricao
-ORDER BY avg(o.nota_final) DESC, f.descricao LIMIT 10""")
+# Means are rounded half up in whole hundredths; the exact mean decides the order.
+TOP_ESSAY_MEANS_SQL = with_ctes(SCHOOL_LINK_SQL, """
+essays AS (
+    SELECT escola_nome, escola_uf, escola_adm, sum(nu_nota_redacao) AS total, count(*) AS n
+    FROM (SELECT nu_inscricao, nu_ano, nu_nota_redacao FROM loaded
+          WHERE in_treineiro = 0 AND nu_nota_redacao IS NOT NULL)
+    NATURAL JOIN school_link GROUP BY ALL
+)""", select="""
+SELECT escola_nome AS municipio, SIGLA AS uf,
+       coalesce(['Federal', 'Estadual', 'Municipal', 'Privada'][escola_adm],
+                'Não informado') AS esfera,
+       floor(100 * total / n + 0.5) / 100 AS media_redacao
+FROM essays LEFT JOIN estados ON COD = escola_uf
+ORDER BY total / n DESC, uf NULLS LAST, municipio NULLS LAST, escola_adm NULLS LAST LIMIT 10""")
+
+TOP_AGE_BANDS_SQL = with_ctes(ALL_OVERALL_SQL, OVERALL_SQL, STATS_SQL, AGE_BAND_SQL, select="""
+SELECT descricao, media_nota
+FROM faixa JOIN band_scores ON cd_tipo = tp_faixa_etaria JOIN stats USING (tp_faixa_etaria)
+ORDER BY list_avg(notas) DESC, descricao LIMIT 10""")

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from exam_analytics.operators.dimensions import school_profiles, site_profiles
 from exam_analytics.operators.keys import dense_ids
-from exam_analytics.plans.inputs import job_root
-from exam_analytics.plans.model import (MODEL_TABLES, QUARANTINE, build_model, stored_load,
-                                        write_staging_load)
+from exam_analytics.plans.inputs import job_root, staged
+from exam_analytics.plans.model import MODEL_TABLES, QUARANTINE, build_model
 from exam_analytics.schemas import SCHOOL_ATTRIBUTES, SITE_ATTRIBUTES
 from exam_analytics.sources.store import AppendLog
 
@@ -90,7 +89,8 @@ def incremental_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
     builds the model; each later year appends new participants, answer
     sheets and profiles. Rerunning appends nothing twice.
     """
-    loaded, quarantine = stored_load(*write_staging_load(spark, data_dir))
+    load = staged(spark, data_dir)
+    loaded, quarantine = load.loaded, load.quarantine
     log = AppendLog(spark, job_root(spark, data_dir, "incremental"))
     years = sorted(r.nu_ano for r in loaded.select("nu_ano").distinct().collect())
     for year in years:

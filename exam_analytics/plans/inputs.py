@@ -6,27 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exam_analytics.schemas import STAGING_COLUMNS
-
 from exam_analytics.session import source_key, storage_root
-from exam_analytics.sources.staging import StagingLoad, load_staging_rows
+from exam_analytics.sources.staging import StagingLoad, classify
+from exam_analytics.sources.store import TableStore
 from exam_analytics.sources.tables import STAGING_TABLE, read_staging, table_path
 
 
-def staged(spark: SparkSession, data_dir: str) -> StagingLoad:
-    """The staging load of ``data_dir``'s staging table (lazy)."""
-    return load_staging_rows(read_staging(spark, data_dir))
+CLASSIFIED = "linhas_classificadas"
+
+
+def input_state(spark: SparkSession, path: str) -> str:
+    """Short name for the files of an input table as they are now (place, size and time)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    count, total = files.agg(F.count("*"), F.sum(F.xxhash64(
+        "path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{count}-{total or 0}".replace("--", "-n")
 
 
-def checkpointed(spark: SparkSession, data_dir: str) -> StagingLoad:
-    """The staging load with its distinct rows checkpointed once.
+def stored_staging(spark: SparkSession, data_dir: str) -> tuple[TableStore, str]:
+    """The stored staging load of the files as they are now, written on first use.
 
-    For jobs that read the loaded rows in many branches: the distinct
-    aggregation runs once, is written to the session's checkpoint folder
-    (shared by the cluster), and every branch scans only the columns it needs.
+    Deduplication and checks of the wide staging rows run once; every job then
+    scans only the columns it needs. Changed, added or removed files make a new
+    load.
     """
-    storage_root(spark)
-    classified = staged(spark, data_dir).classified.checkpoint(eager=True)
-    return split_classified(classified)
+    state = input_state(spark, table_path(data_dir, STAGING_TABLE))
+    store = TableStore(spark, f"{job_root(spark, data_dir, 'staging')}/{state}")
+    run = store.latest() or store.write({CLASSIFIED: classify(read_staging(spark, data_dir))})
+    return store, run
+
+
+def staged(spark: SparkSession, data_dir: str) -> StagingLoad:
+    """The staging load of ``data_dir``'s staging table, read from its stored rows."""
+    store, run = stored_staging(spark, data_dir)
+    return split_classified(store.read(run, CLASSIFIED))
 
 
 def split_classified(classified: DataFrame) -> StagingLoad:

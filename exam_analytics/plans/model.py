@@ -25,7 +25,7 @@ from exam_analytics.operators.integrity import (append_only_violations, key_viol
 from exam_analytics.operators.participants import (essays as essay_rows, participant_id,
                                                    participants as participant_rows,
                                                    unpivot_responses as unpivot)
-from exam_analytics.plans.inputs import job_root, loaded_rows, split_classified, staged
+from exam_analytics.plans.inputs import job_root, loaded_rows, staged
 from exam_analytics.plans.sql import RESPONSES_SQL, SCHOOL_LINK_SQL, SITE_LINK_SQL, with_ctes
 from exam_analytics.schemas import PARTICIPANT_ATTRIBUTES, SCHOOL_MATCH, SITE_MATCH
 from exam_analytics.sources.lookups import seed_lookups
@@ -43,31 +43,10 @@ class ModelCheckError(RuntimeError):
 
 # ---- the load of staging ---------------------------------------------------
 
-CLASSIFIED = "linhas_classificadas"
-
-
-def write_staging_load(spark: SparkSession, data_dir: str) -> tuple[TableStore, str]:
-    """Load staging once and keep every distinct row with its reason as a committed run.
-
-    The loaded rows and the quarantine are both filters of that one stored
-    table, so the distinct aggregation runs once per load.
-    """
-    store = TableStore(spark, job_root(spark, data_dir, "staging"))
-    run = store.write({CLASSIFIED: staged(spark, data_dir).classified})
-    return store, run
-
-
-def stored_load(store: TableStore, run: str) -> tuple[DataFrame, DataFrame]:
-    """(loaded rows, quarantine) of a stored staging load."""
-    load = split_classified(store.read(run, CLASSIFIED))
-    return load.loaded, load.quarantine
-
-
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read staging by name and type, split it into loaded and quarantined rows,
     write them, and return the quarantine."""
-    store, run = write_staging_load(spark, data_dir)
-    return stored_load(store, run)[1]
+    return staged(spark, data_dir).quarantine
 
 
 # ---- single tables -----------------------------------------------------------
@@ -99,10 +78,13 @@ def link_rows(loaded: DataFrame, schools: DataFrame, sites: DataFrame,
     ``schools`` and ``sites`` are link tables (one row per match key, see
     :func:`exam_analytics.operators.dimensions.best_match`). They hold one
     row per distinct key, which adaptive execution broadcasts when small;
-    otherwise the join is a sort-merge join with skewed keys split.
+    otherwise the join is a sort-merge join with skewed keys split. Most rows
+    name no school; they can match none and stay out of that join.
     """
-    return (loaded.select(*keep, *SCHOOL_MATCH, *SITE_MATCH)
-            .join(schools, list(SCHOOL_MATCH), "left")
+    rows = loaded.select(*keep, *SCHOOL_MATCH, *SITE_MATCH)
+    named = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in SCHOOL_MATCH])
+    return (rows.where(named).join(schools, list(SCHOOL_MATCH), "left")
+            .unionByName(rows.where(~named), allowMissingColumns=True)
             .join(sites, list(SITE_MATCH), "left"))
 
 
@@ -253,7 +235,8 @@ def normalize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The loaded staging rows are written first (cutting the lineage every
     model table shares), then the model is built from that copy.
     """
-    loaded, quarantine = stored_load(*write_staging_load(spark, data_dir))
+    load = staged(spark, data_dir)
+    loaded, quarantine = load.loaded, load.quarantine
     store = model_store(spark, data_dir)
     run = publish_model(spark, store, loaded, quarantine)
     return table_counts(store, run)

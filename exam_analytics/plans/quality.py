@@ -9,7 +9,7 @@ from exam_analytics.operators.broadcast import broadcast_if_small
 from exam_analytics.operators.dimensions import school_profiles
 from exam_analytics.operators.integrity import (key_violations, length_violations, null_counts,
                                                 orphan_values)
-from exam_analytics.plans.inputs import checkpointed, staged
+from exam_analytics.plans.inputs import staged
 from exam_analytics.plans.model import build_model
 from exam_analytics.plans.sql import RESPONSES_SQL, with_ctes
 from exam_analytics.schemas import SUBJECT_TAGS, SUBJECTS
@@ -88,7 +88,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str,
                        load: StagingLoad | None = None) -> DataFrame:
     """Orphan codes in the model's references: administration, school, site,
     age band, participant and booklet."""
-    load = load or checkpointed(spark, data_dir)
+    load = load or staged(spark, data_dir)
     return foreign_key_orphans(spark, load.loaded, read_answer_keys(spark, data_dir))
 
 
@@ -96,9 +96,9 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts of every integrity rule of the load, in one plan.
 
     Nothing of the model is written: the distinct staging rows are
-    checkpointed once and every rule reads that copy.
+    stored once and every rule reads its own columns of it.
     """
-    load = checkpointed(spark, data_dir)
+    load = staged(spark, data_dir)
     rows = load.classified
     counts = {
         "primary_key": check_primary_keys(spark, data_dir).agg(F.count(F.lit(1))),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from exam_analytics.functions.scoring import overall_total_exact
 from exam_analytics.operators.broadcast import broadcast_if_small
 from exam_analytics.operators.participants import participants
+from exam_analytics.functions.times import utc_day
 from exam_analytics.plans.inputs import loaded_rows
 from exam_analytics.plans.sql import (AGE_BAND_SQL, ALL_OVERALL_SQL, DEDUP_SQL, OVERALL_SQL,
                                       REGISTRATION_SQL, RESPONSES_SQL, STATS_SQL, with_ctes)
@@ -214,7 +215,7 @@ def approx_distinct_requested(spark: SparkSession, data_dir: str,
     """Approximate distinct registrations asked about per UTC day (HyperLogLog++),
     exact for small days."""
     asked = (read_requests(spark, data_dir).where(F.col("nu_inscricao_a").isNotNull())
-             .select(F.to_date("ts_solicitacao").alias("dia"), "nu_inscricao_a"))
+             .select(utc_day("ts_solicitacao").alias("dia"), "nu_inscricao_a"))
     approx = asked.groupBy("dia").agg(
         F.approx_count_distinct("nu_inscricao_a", rsd).alias("_approx"))
     small = approx.where(F.col("_approx") < EXACT_DAY_LIMIT).select("dia")

@@ -12,12 +12,13 @@ def file_stream(spark: SparkSession, data_dir: str, table: str, schema: T.Struct
                 files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``data_dir`` with an explicit schema.
 
-    New files are picked up oldest first, ``files_per_batch`` per micro-batch.
+    The table may be a file, a folder of part files, or both, with later files
+    beside it. New files are picked up oldest first, ``files_per_batch`` per
+    micro-batch.
     """
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+            .parquet(f"{data_dir.rstrip('/')}/{table}*.parquet"))
 
 
 def epoch_batch(epoch_id: int) -> str:

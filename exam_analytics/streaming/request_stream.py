@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exam_analytics.functions.times import utc_hour
 from exam_analytics.plans.inputs import job_root, loaded_rows
 from exam_analytics.plans.requests import (COMPARAR, NOTA, PERFIL, compare_scores,
                                            dedup_requests, registration_scores)
@@ -104,7 +105,7 @@ def stream_request_counts_hourly(spark: SparkSession, data_dir: str) -> DataFram
         fresh = first_receipts(batch, log, "contados", batch_id)
         late = (F.unix_micros("primeiro_recebimento") - F.unix_micros("ts_solicitacao")
                 > F.lit(LATE_AFTER_SECONDS * 1_000_000))
-        counts = (fresh.groupBy(F.date_trunc("hour", "ts_solicitacao").alias("janela_inicio"),
+        counts = (fresh.groupBy(utc_hour("ts_solicitacao").alias("janela_inicio"),
                                 "tp_solicitacao")
                   .agg(F.count_if(~late).alias("pedidos"), F.count_if(late).alias("atrasados")))
         log.append({"contagens": counts, "contados": fresh.select("id_solicitacao")},
