@@ -38,7 +38,8 @@ def test_load_is_stored_once_and_follows_its_files(spark, small_dir, own_tables)
     assert stored_staging(spark, own_tables)[1] == stored_staging(spark, own_tables)[1]
     plan = participant_count(spark, own_tables)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation") == 1 and "Join" not in plan
-    more = rows(spark, small_dir, 20).withColumn("nu_inscricao", F.concat(F.lit("9"), "nu_inscricao"))
+    more = rows(spark, small_dir, 20).withColumn(
+        "nu_inscricao", F.concat(F.lit("9"), "nu_inscricao"))
     more.write.mode("append").parquet(folder)
     assert participant_count(spark, own_tables).first()[0] == 2 * first
 
@@ -58,10 +59,10 @@ def test_requests_in_a_folder_and_a_later_file(spark, small_dir, own_tables, tmp
         ["id_solicitacao"]).limit(12)
     rows(spark, small_dir, 10).write.parquet(f"{own_tables}/microdados.parquet")
     (tmp_path / "solicitacao.parquet").rename(tmp_path / "unused")
-    first, later = requests.limit(8), requests.where("id_solicitacao < 0")
+    first = requests.limit(8)
     first.write.parquet(f"{own_tables}/solicitacao.parquet")
-    later.unionByName(first.limit(1).withColumn("id_solicitacao", F.lit(10**9).cast("long"))).coalesce(
-        1).write.parquet(f"{own_tables}/solicitacao_2.parquet")
+    new = first.limit(1).withColumn("id_solicitacao", F.lit(10**9).cast("long"))
+    new.coalesce(1).write.parquet(f"{own_tables}/solicitacao_2.parquet")
     assert stream_request_answers(spark, own_tables).count() == 9
 
 
@@ -81,7 +82,8 @@ def test_equal_means_are_ordered_by_name(spark, small_dir, own_tables):
 
 
 def test_days_and_hours_are_utc_in_any_session(spark):
-    times = spark.range(5).select(F.timestamp_micros(F.col("id") * 17 * 3_600_000_000 + 5).alias("t"))
+    micros = F.col("id") * 17 * 3_600_000_000 + 5
+    times = spark.range(5).select(F.timestamp_micros(micros).alias("t"))
     cuts = times.select(utc_day("t").cast("string").alias("day"), F.unix_micros(utc_hour("t")))
     before = cuts.collect()
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
