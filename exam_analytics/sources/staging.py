@@ -113,19 +113,6 @@ class StagingLoad:
     classified: DataFrame
 
 
-def load_staging_rows(staging: DataFrame) -> StagingLoad:
-    """Split staging into loaded and quarantined distinct rows (lazy)."""
-    classified = classify(staging)
-    loaded = classified.where(F.col("motivo").isNull()).select(
-        F.col("_reg").alias("nu_inscricao"),
-        *[c for c in STAGING_COLUMNS if c != "nu_inscricao"],
-        "copias",
-    )
-    quarantine = classified.where(F.col("motivo").isNotNull()).select(
-        "nu_inscricao", "nu_ano", "motivo", "copias")
-    return StagingLoad(loaded=loaded, quarantine=quarantine, classified=classified)
-
-
 def _any_sql(template: str) -> str:
     return " OR ".join(template.format(s=s) for s in SUBJECTS)
 
