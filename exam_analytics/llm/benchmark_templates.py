@@ -1,11 +1,13 @@
 """Benchmark questions inside training documents, also with other numbers and names.
 
 A text becomes a template: numbers, units after a number, and names turn into typed
-placeholders whose values are the slots. Windows of the template are joined by
-hash with the windows of all benchmark items. Matches of one item on one diagonal
-(same distance between document and item position) form an alignment, which
-counts as a leak when it covers enough of the item and its slots are consistent:
-equal values in the item are equal in the document, different ones different.
+placeholders whose values are the slots. A value of several words, such as a full
+name, is one placeholder. Windows of the template are joined by hash with the
+windows of all benchmark items. Matches of one item that follow each other in the
+item and in the document, at nearly the same distance, form an alignment, so added
+or missing words do not end it. It counts as a leak when it covers enough of the
+item and its slots are consistent: equal values in the item are equal in the
+document, different ones different.
 
 Only windows that may belong to an item leave the scan: a bitmap of fixed size
 tells them. It can let others pass, never hold one back.
@@ -13,8 +15,10 @@ tells them. It can let others pass, never hold one back.
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import replace
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,10 @@ from .words import Words, find_words, mix, slices
 WINDOW = 8
 COVERED = 0.6
 BITMAP_BITS = 24
+#: Longer runs of numbers or capitals are tables and titles, with a placeholder for each word.
+VALUE_WORDS = 6
+#: A window with fewer plain words matches only the same values.
+PLAIN_WORDS = 2
 
 #: Units that are read as such after a number.
 UNITS = """
@@ -41,8 +49,10 @@ NUMBER_WORDS = """
     sixty seventy eighty ninety hundred thousand million
     """.split()
 PUNCTUATION = b".,;:!?\"'()[]{}%$"
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-_NUMBER, _UNIT, _NAME = np.array([1, 2, 3], np.uint64)
+_NUMBER, _UNIT, _NAME = 1, 2, 3
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW,
@@ -50,27 +60,29 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     """Pairs of a document and a benchmark item that it holds, changed values included.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``.
-    Returns ``doc_id``, ``item_id``, ``coverage`` (share of the item's template
-    found in one alignment, at least ``covered``), ``n_changed`` (slots with
-    another value than the item's) and ``row`` (the hash of id and text that
-    names the document row). An item shorter than ``window`` tokens must be found
-    whole; null and empty texts match nothing. Repeated rows give one pair.
+    Returns ``doc_id``, ``item_id``, ``coverage`` (share of the item's words found in
+    one alignment, at least ``covered``), ``n_changed`` (slots with another value
+    than the item's) and ``row`` (the hash of id and text that names the document
+    row). An item whose template is shorter than ``window`` must be found whole; null
+    and empty texts match nothing. Repeated rows give one pair.
     """
     spark = docs.sparkSession
     wanted = store(items.select("item_id", "text").distinct().mapInArrow(
-        _item_windows(window), "item_id bigint, length int, size int, at int, key bigint, "
-        "slots array<bigint>"), "items")
+        _item_windows(window), "item_id bigint, length int, size int, key bigint, "
+        "places array<int>, slots array<bigint>"), "items")
     sizes = [r.size for r in wanted.select("size").distinct().collect()]
     bitmap = spark.sparkContext.broadcast(_bitmap(wanted))
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     found = keyed.mapInArrow(_document_windows(sizes, bitmap),
                              "doc_id bigint, row bigint, place int, key bigint, "
                              "values array<bigint>")
-    # Documents repeat an item's window rarely, so each match is kept as it is.
-    matches = found.join(wanted, "key").withColumn("shift", F.col("place") - F.col("at"))
-    aligned = matches.groupBy("doc_id", "row", "item_id", "shift").agg(
-        F.first("length").alias("length"), F.first("size").alias("size"),
-        F.collect_set(F.struct("at", "slots", "values")).alias("windows"))
+    # Documents repeat an item's window rarely, so each match is kept as it is. Each goes to
+    # two overlapping ranges of shifts, so that one of them holds the whole alignment.
+    shift = F.col("place") - F.col("places")[0]
+    near = F.floor(shift / F.greatest(F.lit(window), F.col("length") / 4))
+    matches = found.join(wanted, "key").withColumn("near", F.explode(F.array(near, near - 1)))
+    aligned = matches.groupBy("doc_id", "row", "item_id", "length", "near").agg(
+        F.collect_set(F.struct("place", "places", "slots", "values")).alias("windows"))
     checked = aligned.mapInArrow(_check(covered), "doc_id bigint, row bigint, item_id bigint, "
                                  "coverage double, n_changed int")
     best = F.max_by(F.struct("coverage", "n_changed"), F.col("coverage") - F.col("n_changed"))
@@ -86,16 +98,41 @@ def remove_leaking_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     return keyed.join(leaks, keyed[row] == leaks.row, "left_anti").select(docs.columns)
 
 
-def templates(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Texts as words whose hashes are those of placeholders where one stands, and their slots.
+@dataclass
+class Template:
+    """Texts as plain words and placeholders.
 
-    A slot is the hash of the value behind a placeholder, 0 for a plain word. Names
-    are words with a capital that do not begin a sentence and are not all capitals.
+    ``words`` has one entry for each of them, ``places`` its first word in its text.
+    ``slots`` tells the value behind a placeholder: 31 bits of its first word, 31 of
+    its last and two of its kind; 0 for a plain word. ``exact`` is a hash of all words
+    of the value.
+    """
+
+    words: Words
+    places: np.ndarray
+    slots: np.ndarray
+    exact: np.ndarray
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """First entry and key of all windows of ``size`` entries."""
+        at, keys = self.words.windows(size)
+        plain = np.append(0, np.cumsum(self.slots == 0))
+        few = np.flatnonzero(plain[at + size] - plain[at] < min(PLAIN_WORDS, size))
+        for step in range(size):
+            keys[few] = mix(keys[few] + self.exact[at[few] + step])
+        return at, mix(keys + np.uint64(size)).view(np.int64)
+
+
+def read_template(texts: pa.Array) -> Template:
+    """Texts with placeholders for numbers, units after them, and names.
+
+    Names are words with a capital that do not begin a sentence and are not all capitals.
     """
     words = find_words(texts, lower=True, trim=PUNCTUATION, latin=True)
     data, starts, ends, hashes = words.data, words.starts, words.ends, words.hashes
     if not len(hashes):
-        return words, np.empty(0, np.int64)
+        none = np.empty(0, np.int64)
+        return Template(words, none, none, hashes)
     first = data[starts]
     number = (first >= 48) & (first <= 57) | np.isin(hashes, _hashes_of(NUMBER_WORDS))
     unit = np.isin(hashes, _hashes_of(UNITS))
@@ -115,9 +152,29 @@ def templates(texts: pa.Array) -> tuple[Words, np.ndarray]:
     last = np.where(data[ends - 1] >= 0x80, ends - 2, ends - 1)
     shouted = capital(last) & (last > starts)
     name = capital(starts) & ~opens & ~shouted & ~number & ~unit
-    kinds = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    slots = np.where(kinds > 0, hashes, np.uint64(0)).view(np.int64)
-    return replace(words, hashes=np.where(kinds > 0, mix(kinds), hashes)), slots
+    kinds = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], 0)
+    follows = np.zeros(len(hashes), bool)
+    follows[1:] = (_SPACE[after[:-1]] & _SPACE[data[starts[1:] - 1]] & ~opens[1:]
+                   & (kinds[1:] == kinds[:-1]) & np.isin(kinds[1:], [_NUMBER, _NAME]))
+    return _joined(words, kinds, follows)
+
+
+def _joined(words: Words, kinds: np.ndarray, follows: np.ndarray) -> Template:
+    """The template in which words that follow up a value share its placeholder."""
+    run = np.cumsum(~follows) - 1
+    follows = follows & (np.bincount(run)[run] <= VALUE_WORDS)
+    first = np.flatnonzero(~follows)
+    last = np.append(first[1:], len(follows)) - 1
+    hashes, kind = words.hashes, kinds[first].astype(np.uint64)
+    step = np.arange(len(hashes)) - np.repeat(first, last - first + 1)
+    exact = np.add.reduceat(mix(hashes + step.astype(np.uint64)), first)
+    half = np.uint64(33)
+    slots = hashes[first] >> half << half | hashes[last] >> half << np.uint64(2) | kind
+    places = first - words.bounds[words.owners()[first]]
+    entries = Words(words.data, words.offsets, words.starts[first], words.ends[last],
+                    np.searchsorted(first, words.bounds),
+                    np.where(kind > 0, mix(kind), hashes[first]))
+    return Template(entries, places, np.where(kind > 0, slots, np.uint64(0)).view(np.int64), exact)
 
 
 def _hashes_of(words: list[str]) -> np.ndarray:
@@ -125,31 +182,44 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 
 
 def consistent(pairs: set[tuple[int, int]]) -> bool:
-    """Whether each item value stands for one document value and the other way round."""
-    return (max(Counter(a for a, _ in pairs).values(), default=1) == 1
-            and max(Counter(b for _, b in pairs).values(), default=1) == 1)
+    """Whether each item value stands for one document value and the other way round.
+
+    Values that share their first or last word may be the same: "Mary Lee" and "Mary".
+    """
+    for pairs in (pairs, {(b, a) for a, b in pairs}):
+        partners = defaultdict(list)
+        for value, partner in pairs:
+            partners[value].append(partner)
+        if not all(_related(found[0], other) for found in partners.values() for other in found):
+            return False
+    return True
 
 
-def _window_keys(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and key of all template windows of ``size`` words."""
-    at, keys = words.windows(size)
-    return at, mix(keys + np.uint64(size)).view(np.int64)
+def _related(one: int, other: int) -> bool:
+    """Whether two slots share their first or last word."""
+    def ends(slot):
+        return {slot >> at & (1 << 31) - 1 for at in (2, 33)}
+    return not ends(one).isdisjoint(ends(other))
 
 
 def _item_windows(window: int):
-    names = ["item_id", "length", "size", "at", "key", "slots"]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
+    names = ["item_id", "length", "size", "key", "places", "slots"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int32()),
+             pa.list_(pa.int64())]
 
     def build(batches):
         for batch in batches:
             rows = []
             for item, item_id in enumerate(batch.column("item_id").to_pylist()):
-                words, slots = templates(batch.column("text").slice(item, 1))
-                length = len(words.hashes)
-                size = min(window, length)
+                text = batch.column("text").slice(item, 1)
+                length = len(find_words(text).hashes)
+                template = read_template(text)
+                places = np.append(template.places, length)
+                size = min(window, len(template.slots))
                 if size:
-                    rows += [(item_id, length, size, at, key, slots[at:at + size])
-                             for at, key in zip(*_window_keys(words, size))]
+                    rows += [(item_id, length, size, key, places[at:at + size + 1],
+                              template.slots[at:at + size])
+                             for at, key in zip(*template.windows(size))]
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
@@ -169,38 +239,79 @@ def _document_windows(sizes: list[int], bitmap):
         bits = bitmap.value
         for batch in batches:
             for part in slices(batch):
-                words, slots = templates(part.column("text"))
-                owner = words.owners()
+                template = read_template(part.column("text"))
+                owner = template.words.owners()
                 for size in sizes:
-                    at, keys = _window_keys(words, size)
+                    at, keys = template.windows(size)
                     starts = keys.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
                     bit = (starts & np.uint64(7)).astype(np.uint8)
                     near = np.flatnonzero(bits[starts >> np.uint64(3)] >> bit & 1)
                     at = at[near]
                     own = part.select(["doc_id", "row"]).take(pa.array(owner[at]))
-                    values = [slots[i:i + size] for i in at]
+                    values = [template.slots[i:i + size] for i in at]
                     yield pa.RecordBatch.from_arrays(
                         [own.column(0).cast(pa.int64()), own.column(1),
-                         pa.array((at - words.bounds[owner[at]]).astype(np.int32)),
+                         pa.array(template.places[at].astype(np.int32)),
                          pa.array(keys[near]), pa.array(values, pa.list_(pa.int64()))],
                         ["doc_id", "row", "place", "key", "values"])
     return search
 
 
+def _in_order(windows: list[dict]) -> list[dict]:
+    """The most windows that follow each other both in the item and in the document."""
+    windows = sorted(windows, key=lambda w: (w["place"], -w["places"][0]))
+    least, ends, before = [], [], []
+    for number, window in enumerate(windows):
+        rank = bisect_left(least, window["places"][0])
+        least[rank:rank + 1] = [window["places"][0]]
+        ends[rank:rank + 1] = [number]
+        before.append(ends[rank - 1] if rank else None)
+    chain, at = [], ends[-1]
+    while at is not None:
+        chain.append(windows[at])
+        at = before[at]
+    return chain
+
+
+def _alignments(windows: list[dict]) -> Iterator[list[dict]]:
+    """All windows in order, then those of each single shift."""
+    yield _in_order(windows)
+    shifts = defaultdict(list)
+    for window in windows:
+        shifts[window["place"] - window["places"][0]].append(window)
+    if len(shifts) > 1:
+        yield from shifts.values()
+
+
+def _covered_words(windows: list[dict]) -> set[int]:
+    return {word for w in windows for word in range(w["places"][0], w["places"][-1])}
+
+
+def _changed_slots(windows: list[dict]) -> int | None:
+    """How many slots have another value than in the item; none if they are inconsistent."""
+    pairs = {end: pair for w in windows
+             for end, *pair in zip(w["places"][1:], w["slots"], w["values"]) if pair[0]}
+    if consistent({(a, b) for a, b in pairs.values()}):
+        return sum(a != b for a, b in pairs.values())
+    return None
+
+
 def _check(covered: float):
-    """Coverage and slot consistency of each alignment."""
+    """Coverage and slot consistency of the alignments in each range of shifts."""
     def check(batches):
         for batch in batches:
             good, shares, changes = [], [], []
-            for at, (length, size, windows) in enumerate(zip(*(
-                    batch.column(n).to_pylist() for n in ("length", "size", "windows")))):
-                tokens = {w["at"] + i: pair for w in windows
-                          for i, pair in enumerate(zip(w["slots"], w["values"]))}
-                pairs = {(a, b) for a, b in tokens.values() if a or b}
-                if len(tokens) >= covered * length and consistent(pairs):
-                    good.append(at)
-                    shares.append(len(tokens) / length)
-                    changes.append(sum(a != b for a, b in tokens.values()))
+            for at, (length, windows) in enumerate(zip(*(
+                    batch.column(n).to_pylist() for n in ("length", "windows")))):
+                if len(_covered_words(windows)) < covered * length:
+                    continue
+                for alignment in _alignments(windows):
+                    share = len(_covered_words(alignment)) / length
+                    if share >= covered and (changed := _changed_slots(alignment)) is not None:
+                        good.append(at)
+                        shares.append(share)
+                        changes.append(changed)
+                        break
             own = batch.select(["doc_id", "row", "item_id"]).take(pa.array(good, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*own.columns, pa.array(shares, pa.float64()), pa.array(changes, pa.int32())],

@@ -47,3 +47,22 @@ def test_clean_documents_stay(spark, items):
     assert kept.count() == docs.count() - 4
     assert remove_leaking_documents(docs.limit(0), items).count() == 0
     assert remove_leaking_documents(docs, items.limit(0)).count() == docs.count()
+
+
+def leaks(spark, item, texts):
+    """Which of the texts, amid other words, hold the item."""
+    rng = random.Random(15)
+    rows = [(i, f"{prose(rng, 40)}\n{text}\n{prose(rng, 40)}") for i, text in enumerate(texts)]
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    return {r.doc_id for r in find_leaks(documents(spark, rows), items).collect()}
+
+
+def test_values_of_other_length_and_added_words(spark):
+    first = ITEMS[0][1]
+    texts = [first.replace("from Anna", "from Mary Lee").replace("to Anna", "to Mary"),
+             first.replace("12", "twelve hundred"), first.replace("from Anna", "today from Anna"),
+             first.replace("many sheep", "many"), " ".join(first.split()[:12])]
+    assert leaks(spark, first, texts) == {0, 1, 2, 3}
+    # Numbers and names alone match only themselves.
+    table = "3, 4, 5, 6, 7, 8, 9, 10, 11"
+    assert leaks(spark, table, [table, "2, 5, 7, 1, 3, 6, 4, 12, 15"]) == {0}
