@@ -6,8 +6,9 @@ name, is one placeholder. Windows of the template are joined by hash with the
 windows of all benchmark items. Matches of one item that follow each other in the
 item and in the document, at nearly the same distance, form an alignment, so added
 or missing words do not end it. It counts as a leak when it covers enough of the
-item and its slots are consistent: equal values in the item are equal in the
-document, different ones different.
+item and its names are consistent: equal names in the item are equal in the
+document, different ones different. Numbers and units are free, as new values of a
+question may happen to be equal.
 
 Only windows that may belong to an item leave the scan: a bitmap of fixed size
 tells them. It can let others pass, never hold one back.
@@ -182,9 +183,9 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 
 
 def consistent(pairs: set[tuple[int, int]]) -> bool:
-    """Whether each item value stands for one document value and the other way round.
+    """Whether each item name stands for one document name and the other way round.
 
-    Values that share their first or last word may be the same: "Mary Lee" and "Mary".
+    Names that share their first or last word may be the same: "Mary Lee" and "Mary".
     """
     for pairs in (pairs, {(b, a) for a, b in pairs}):
         partners = defaultdict(list)
@@ -288,16 +289,16 @@ def _covered_words(windows: list[dict]) -> set[int]:
 
 
 def _changed_slots(windows: list[dict]) -> int | None:
-    """How many slots have another value than in the item; none if they are inconsistent."""
+    """How many slots have another value than in the item; none if names are inconsistent."""
     pairs = {end: pair for w in windows
              for end, *pair in zip(w["places"][1:], w["slots"], w["values"]) if pair[0]}
-    if consistent({(a, b) for a, b in pairs.values()}):
+    if consistent({(a, b) for a, b in pairs.values() if a & 3 == _NAME}):
         return sum(a != b for a, b in pairs.values())
     return None
 
 
 def _check(covered: float):
-    """Coverage and slot consistency of the alignments in each range of shifts."""
+    """Coverage and changed slots of the alignments in each range of shifts."""
     def check(batches):
         for batch in batches:
             good, shares, changes = [], [], []

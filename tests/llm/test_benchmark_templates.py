@@ -66,3 +66,11 @@ def test_values_of_other_length_and_added_words(spark):
     # Numbers and names alone match only themselves.
     table = "3, 4, 5, 6, 7, 8, 9, 10, 11"
     assert leaks(spark, table, [table, "2, 5, 7, 1, 3, 6, 4, 12, 15"]) == {0}
+
+
+def test_numbers_may_become_equal_or_different(spark):
+    # An invented question in which two numbers are equal.
+    item = "At the market Tom buys 3 apples and 3 pears for 12 people, how many are left over?"
+    texts = [item.replace("3 apples", "4 apples").replace("3 pears", "7 pears"),
+             item.replace("12", "3")]
+    assert leaks(spark, item, texts) == {0, 1}
