@@ -2,7 +2,8 @@
 
 A text becomes a template: numbers, units after a number, and names turn into typed
 placeholders whose values are the slots. A value of several words, such as a full
-name, is one placeholder. Windows of the template are joined by hash with the
+name, is one placeholder. The first word of a sentence may be a name or not, so
+texts are read both ways. Windows of the template are joined by hash with the
 windows of all benchmark items. Matches of one item that follow each other in the
 item and in the document, at nearly the same distance, form an alignment, so added
 or missing words do not end it. It counts as a leak when it covers enough of the
@@ -20,6 +21,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ BITMAP_BITS = 24
 VALUE_WORDS = 6
 #: A window with fewer plain words matches only the same values.
 PLAIN_WORDS = 2
+#: The same for short items in which the first words of sentences are read as names.
+SHORT_PLAIN_WORDS = 3
 
 #: Units that are read as such after a number.
 UNITS = """
@@ -105,35 +109,48 @@ class Template:
 
     ``words`` has one entry for each of them, ``places`` its first word in its text.
     ``slots`` tells the value behind a placeholder: 31 bits of its first word, 31 of
-    its last and two of its kind; 0 for a plain word. ``exact`` is a hash of all words
-    of the value.
+    its last and two of its kind, which are 0 where only the first word of a sentence
+    is read as a name; 0 for a plain word. ``exact`` is a hash of all words of the
+    value. ``opening`` marks values that begin with such a word, and is None where
+    these words are read as plain ones.
     """
 
     words: Words
     places: np.ndarray
     slots: np.ndarray
     exact: np.ndarray
+    opening: np.ndarray | None = None
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """First entry and key of all windows of ``size`` entries."""
+        """First entry and key of all windows of ``size`` entries.
+
+        Where first words of sentences are names, only windows that hold one.
+        """
         at, keys = self.words.windows(size)
+        least = PLAIN_WORDS
+        if self.opening is not None:
+            opening = np.append(0, np.cumsum(self.opening))
+            own = opening[at + size] > opening[at]
+            at, keys = at[own], keys[own]
+            least = PLAIN_WORDS if size >= WINDOW else SHORT_PLAIN_WORDS
         plain = np.append(0, np.cumsum(self.slots == 0))
-        few = np.flatnonzero(plain[at + size] - plain[at] < min(PLAIN_WORDS, size))
+        few = np.flatnonzero(plain[at + size] - plain[at] < min(least, size))
         for step in range(size):
             keys[few] = mix(keys[few] + self.exact[at[few] + step])
         return at, mix(keys + np.uint64(size)).view(np.int64)
 
 
-def read_template(texts: pa.Array) -> Template:
+def read_templates(texts: pa.Array) -> list[Template]:
     """Texts with placeholders for numbers, units after them, and names.
 
-    Names are words with a capital that do not begin a sentence and are not all capitals.
+    Names are words with a capital that are not all capitals. Those that begin a
+    sentence are plain words in the first template and names in the second.
     """
     words = find_words(texts, lower=True, trim=PUNCTUATION, latin=True)
     data, starts, ends, hashes = words.data, words.starts, words.ends, words.hashes
     if not len(hashes):
         none = np.empty(0, np.int64)
-        return Template(words, none, none, hashes)
+        return [Template(words, none, none, hashes)]
     first = data[starts]
     number = (first >= 48) & (first <= 57) | np.isin(hashes, _hashes_of(NUMBER_WORDS))
     unit = np.isin(hashes, _hashes_of(UNITS))
@@ -152,16 +169,20 @@ def read_template(texts: pa.Array) -> Template:
     opens[words.bounds[:-1][words.bounds[:-1] < len(hashes)]] = True
     last = np.where(data[ends - 1] >= 0x80, ends - 2, ends - 1)
     shouted = capital(last) & (last > starts)
-    name = capital(starts) & ~opens & ~shouted & ~number & ~unit
-    kinds = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], 0)
-    follows = np.zeros(len(hashes), bool)
-    follows[1:] = (_SPACE[after[:-1]] & _SPACE[data[starts[1:] - 1]] & ~opens[1:]
-                   & (kinds[1:] == kinds[:-1]) & np.isin(kinds[1:], [_NUMBER, _NAME]))
-    return _joined(words, kinds, follows)
-
-
-def _joined(words: Words, kinds: np.ndarray, follows: np.ndarray) -> Template:
-    """The template in which words that follow up a value share its placeholder."""
+    name = capital(starts) & ~shouted & ~number & ~unit
+    beside = np.zeros(len(hashes), bool)
+    beside[1:] = _SPACE[after[:-1]] & _SPACE[data[starts[1:] - 1]] & ~opens[1:]
+    kinds = np.select([number, unit, name & ~opens], [_NUMBER, _UNIT, _NAME], 0)
+    opening = name & opens
+    return [_joined(words, kinds, beside),
+            _joined(words, np.where(opening, _NAME, kinds), beside, opening)]
+
+
+def _joined(words: Words, kinds: np.ndarray, beside: np.ndarray,
+            opening: np.ndarray | None = None) -> Template:
+    """The template in which numbers or names side by side share a placeholder."""
+    follows = beside & np.isin(kinds, [_NUMBER, _NAME])
+    follows[1:] &= kinds[1:] == kinds[:-1]
     run = np.cumsum(~follows) - 1
     follows = follows & (np.bincount(run)[run] <= VALUE_WORDS)
     first = np.flatnonzero(~follows)
@@ -170,12 +191,18 @@ def _joined(words: Words, kinds: np.ndarray, follows: np.ndarray) -> Template:
     step = np.arange(len(hashes)) - np.repeat(first, last - first + 1)
     exact = np.add.reduceat(mix(hashes + step.astype(np.uint64)), first)
     half = np.uint64(33)
-    slots = hashes[first] >> half << half | hashes[last] >> half << np.uint64(2) | kind
+    slots = hashes[first] >> half << half | hashes[last] >> half << np.uint64(2)
+    if opening is None:
+        slots |= kind
+    else:
+        opening = opening[first]
+        slots |= np.where(opening & (first == last), np.uint64(0), kind)
     places = first - words.bounds[words.owners()[first]]
     entries = Words(words.data, words.offsets, words.starts[first], words.ends[last],
                     np.searchsorted(first, words.bounds),
                     np.where(kind > 0, mix(kind), hashes[first]))
-    return Template(entries, places, np.where(kind > 0, slots, np.uint64(0)).view(np.int64), exact)
+    return Template(entries, places, np.where(kind > 0, slots, np.uint64(0)).view(np.int64), exact,
+                    opening)
 
 
 def _hashes_of(words: list[str]) -> np.ndarray:
@@ -214,13 +241,13 @@ def _item_windows(window: int):
             for item, item_id in enumerate(batch.column("item_id").to_pylist()):
                 text = batch.column("text").slice(item, 1)
                 length = len(find_words(text).hashes)
-                template = read_template(text)
-                places = np.append(template.places, length)
-                size = min(window, len(template.slots))
-                if size:
-                    rows += [(item_id, length, size, key, places[at:at + size + 1],
-                              template.slots[at:at + size])
-                             for at, key in zip(*template.windows(size))]
+                for template in read_templates(text):
+                    places = np.append(template.places, length)
+                    size = min(window, len(template.slots))
+                    if size:
+                        rows += [(item_id, length, size, key, places[at:at + size + 1],
+                                  template.slots[at:at + size])
+                                 for at, key in zip(*template.windows(size))]
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
@@ -240,9 +267,9 @@ def _document_windows(sizes: list[int], bitmap):
         bits = bitmap.value
         for batch in batches:
             for part in slices(batch):
-                template = read_template(part.column("text"))
-                owner = template.words.owners()
-                for size in sizes:
+                templates = read_templates(part.column("text"))
+                for template, size in product(templates, sizes):
+                    owner = template.words.owners()
                     at, keys = template.windows(size)
                     starts = keys.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
                     bit = (starts & np.uint64(7)).astype(np.uint8)
@@ -292,8 +319,11 @@ def _changed_slots(windows: list[dict]) -> int | None:
     """How many slots have another value than in the item; none if names are inconsistent."""
     pairs = {end: pair for w in windows
              for end, *pair in zip(w["places"][1:], w["slots"], w["values"]) if pair[0]}
-    if consistent({(a, b) for a, b in pairs.values() if a & 3 == _NAME}):
-        return sum(a != b for a, b in pairs.values())
+    names = {a for a, _ in pairs.values() if a & 3 == _NAME}
+    # The first word of a sentence is surely a name where the item has it as one elsewhere.
+    if consistent({(a | _NAME, b | _NAME) for a, b in pairs.values()
+                   if a & 3 in (0, _NAME) and a | _NAME in names}):
+        return sum(a | 3 != b | 3 if a & 3 else not _related(a, b) for a, b in pairs.values())
     return None
 
 

@@ -74,3 +74,13 @@ def test_numbers_may_become_equal_or_different(spark):
     texts = [item.replace("3 apples", "4 apples").replace("3 pears", "7 pears"),
              item.replace("12", "3")]
     assert leaks(spark, item, texts) == {0, 1}
+
+
+def test_changed_names_that_begin_sentences(spark):
+    # An invented question; in the third text the names are mixed up.
+    item = ("Tom has 12 sheep. Anna has 5 sheep. Tom buys 3 more from Anna. "
+            "How many does Tom have?")
+    changed = item.replace("Tom", "Igor").replace("Anna", "Mary")
+    texts = [item, changed, changed.replace("Igor buys", "Mary buys"), "Igor has 12 sheep."]
+    assert leaks(spark, item, texts) == {0, 1}
+    assert leaks(spark, "Tom Sawyer", ["He met Tom Sawyer.", "He met Mary Lee."]) == {0}
