@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .words import slices
 
 #: In the order in which spans with the same start are listed.
-KINDS = ("email", "ip", "card", "phone", "url", "account")
+KINDS = ("email", "ip", "card", "phone", "url", "account", "joined_card")
 
 SCHEMES = ("http://", "https://", "ftp://")
 CUES = ("account", "api_key", "apikey", "iban", "passport", "password", "secret", "ssn", "token")
@@ -41,9 +41,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``: kind, start and end (exclusive) of all personal data in ``text``.
 
     Positions count characters. Kinds are ``email``, ``ip``, ``card`` (14 to 19
-    digits with a valid check digit), ``phone`` (with a leading plus), ``url``
-    and ``account`` (a value with a digit after a word such as "token" or
-    "iban"). Spans are ordered by start, then kind; those of one kind never
+    digits with a valid check digit), ``phone`` (with a leading plus), ``url``,
+    ``account`` (a value with a digit after a word such as "token" or "iban") and
+    ``joined_card`` (a card that only a space or hyphen parts from other digits). Spans are ordered by start, then kind; those of one kind never
     overlap. A null or empty text has none. An older column ``spans`` is replaced.
     """
     docs = docs.drop("spans")
@@ -108,6 +108,31 @@ def _number(text: str, at: int, after: int, ends: dict[str, int]) -> Iterator[Sp
             digits = card[0].replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and has_check_digit(digits):
                 yield "card", at, card.end()
+            elif len(digits) > 14:
+                yield from _joined_cards(text, at, card.end())
+
+
+def _joined_cards(text: str, start: int, end: int) -> list[Span]:
+    """Card numbers made of whole groups of a run of digits, so that they cover the most digits."""
+    groups = [group.span() for group in _DIGITS.finditer(text, start, end)]
+    # For each group: digits covered from there on, and the end of a card that begins there.
+    best = [(0, 0)] * (len(groups) + 1)
+    for first in reversed(range(len(groups))):
+        best[first] = best[first + 1][0], 0
+        digits = ""
+        for after, (low, high) in enumerate(groups[first:], first + 1):
+            if len(digits) + high - low > 19:
+                break
+            digits += text[low:high]
+            if len(digits) >= 14 and has_check_digit(digits):
+                best[first] = max(best[first], (len(digits) + best[after][0], after))
+    found, at = [], 0
+    while at < len(groups):
+        after = best[at][1]
+        if after:
+            found.append(("joined_card", groups[at][0], groups[after - 1][1]))
+        at = after or at + 1
+    return found
 
 
 def has_check_digit(digits: str) -> bool:

@@ -2,7 +2,7 @@ import random
 import re
 
 from exam_analytics.llm.personal_data import (find_personal_data, has_check_digit, personal_spans,
-                                              redact_personal_data)
+                                              redact_personal_data, redacted)
 
 from .corpus import documents, odd_rows
 
@@ -62,3 +62,12 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert texts[2] == ("nothing here", 12) and texts[901] == (None, None)
     assert got.count() == len(rows) == find_personal_data(docs).count()
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_cards_beside_other_digits():
+    # Well-known sample numbers, no real cards.
+    visa, amex = "4111 1111 1111 1111", "3782-822463-10005"
+    assert redacted(f"x {visa} {amex}, y") == "x [JOINED_CARD] [JOINED_CARD], y"
+    assert redacted("4111111111111111 5500000000000004") == "[JOINED_CARD] [JOINED_CARD]"
+    assert redacted(f"17 {visa} 2024") == "17 [JOINED_CARD] 2024"
+    assert redacted(visa) == "[CARD]" and redacted("4111 1111 1111 1112 5") == "4111 1111 1111 1112 5"
