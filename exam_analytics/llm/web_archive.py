@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .scratch import free_name, scratch_folder
 from .words import slices, text_bytes
 
-SEGMENT_BYTES = 256 * 1024
+SEGMENT_BYTES = 8 * 1024
 CHUNK_BYTES = 32 * 1024
 RECORDS_PER_ARCHIVE = 5_000
 DATE = "2024-01-01T00:00:00Z"

@@ -3,8 +3,8 @@ import random
 import pytest
 
 from exam_analytics.llm import web_archive
-from exam_analytics.llm.web_archive import (chunked, payload_digest, read_archives, unchunked,
-                                            write_archives)
+from exam_analytics.llm.web_archive import (chunked, page_records, payload_digest, read_archives,
+                                            unchunked, write_archives)
 
 
 def test_chunks_round_trip():
@@ -49,3 +49,8 @@ def test_empty_table(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"),
                    f"{tmp_path}/none")
     assert read_archives(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_long_pages_are_cut_into_segments():
+    records = list(page_records(1, "http://example.com/", b"a" * 20_000, None, web_archive.DATE))
+    assert [b"WARC-Type: continuation" in r for r in records] == [False, True, True]
