@@ -115,8 +115,13 @@ def _ratio(compressor: zstandard.ZstdCompressor, text: bytes) -> float:
 
 
 def _odd_share(compressor: zstandard.ZstdCompressor, text: bytes) -> float:
-    """Share of full chunks outside the band; texts under one chunk have none."""
-    starts = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    """Share of chunks outside the band; texts under one chunk have none.
+
+    The last chunk ends with the text and may overlap the one before.
+    """
+    starts = [*range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if starts and len(text) % CHUNK_BYTES:
+        starts.append(len(text) - CHUNK_BYTES)
     ratios = [_ratio(compressor, text[at:at + CHUNK_BYTES]) for at in starts]
     odd = sum(not CHUNK_BAND[0] <= ratio <= CHUNK_BAND[1] for ratio in ratios)
     return odd / len(ratios) if ratios else 0.0

@@ -42,3 +42,11 @@ def test_compression_tells_prose_from_noise_and_templates(spark):
     kept = keep_good_documents(documents(spark, rows))
     assert [r.doc_id for r in kept.collect()] == [1]
     assert keep_good_documents(documents(spark, rows).limit(0)).count() == 0
+
+
+def test_the_end_of_a_text_counts_as_a_chunk(spark):
+    text = prose(random.Random(10), 1000, 10**6)[:2050]
+    rows = [(1, text), (2, text + "=" * 1850)]
+    got = {r.doc_id: r for r in quality_signals(documents(spark, rows)).collect()}
+    assert got[1].kept and got[1].odd_chunks == 0
+    assert got[2].ratio > 0.22 and got[2].odd_chunks == 0.5 and not got[2].kept
