@@ -86,6 +86,38 @@ def round_half_even(col: Column, scale: int = 0) -> Column:
     return F.bround(col, scale)
 
 
+def exact_mean(total: Column, count: Column) -> tuple[Column, list[Column], Column]:
+    """``total / count`` by long division: whole part, 24 more digits, and rounding up.
+
+    A quotient of decimals keeps few digits, so close means of large groups would
+    look equal, and one just below a half would round up. ``total`` has at most six
+    decimal places, so 24 digits tell any two means of up to a billion values apart.
+    They come in two blocks of twelve; the last column tells whether the nearest
+    whole number (halves to even) is the next one.
+    """
+    value = (total.cast("decimal(31,6)") * F.lit(10**6)).cast("decimal(38,0)")
+    size = (count.cast("decimal(19,0)") * F.lit(10**6)).cast("decimal(26,0)")
+    rest = F.pmod(value, size).cast("decimal(26,0)")
+    whole = F.call_function("div", value - rest, size)
+    twice = rest * F.lit(2)
+    up = (twice > size) | ((twice == size) & (F.pmod(whole, F.lit(2)) == 1))
+    first = (rest * F.lit(10**12)).cast("decimal(38,0)")
+    second = (F.pmod(first, size).cast("decimal(26,0)") * F.lit(10**12)).cast("decimal(38,0)")
+    return whole, [F.call_function("div", block, size) for block in (first, second)], up
+
+
+def mean_order(total: str, count: str) -> Column:
+    """A value that sorts like the exact mean ``total / count``."""
+    whole, blocks, _ = exact_mean(F.col(total), F.col(count))
+    return F.array(whole, *blocks)
+
+
+def mean_half_even(total: str, count: str) -> Column:
+    """Exact mean ``total / count`` as the nearest whole number, halves to even."""
+    whole, _, up = exact_mean(F.col(total), F.col(count))
+    return (whole + F.when(up, 1).otherwise(0)).cast("double")
+
+
 def mean_half_up(total: str, count: str, places: int = 2) -> Column:
     """Exact mean of integers, ``total / count``, rounded half away from zero.
 

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exam_analytics.functions.labels import ADMINISTRATION_LABELS, AGE_BAND_LABELS
+
 
 def key_violations(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     """Key values held by two or more rows, or holding a NULL.
@@ -78,6 +80,30 @@ def orphan_values(child: DataFrame, col: str, parent: DataFrame | None = None,
     return counts
 
 
+def reference_orphans(people: DataFrame, sheets: DataFrame, schools: DataFrame, sites: DataFrame,
+                      answer_keys: DataFrame) -> DataFrame:
+    """Values without a parent row in the model's six references.
+
+    Columns: ``relacao``, ``valor`` and ``linhas`` (child rows holding the value).
+    Administration and age-band codes are compared with the seeded code ranges.
+    """
+    checks = {
+        "escola_dependencia": orphan_values(
+            schools, "tp_dependencia_adm_esc",
+            allowed=F.col("valor").isin(*ADMINISTRATION_LABELS)),
+        "participante_faixa": orphan_values(people, "tp_faixa_etaria",
+                                            allowed=F.col("valor").isin(*AGE_BAND_LABELS)),
+        "resposta_gabarito": orphan_values(sheets, "co_prova", answer_keys),
+        "participante_escola": orphan_values(people, "id_escola", schools),
+        "participante_local": orphan_values(people, "id_local_prova", sites),
+        "resposta_participante": orphan_values(sheets, "id_participante", people),
+    }
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("relacao"), F.col("valor").try_cast("long").alias("valor"),
+                  "linhas")
+        for name, df in checks.items()])
+
+
 def append_only_violations(stored: DataFrame, proposed: DataFrame,
                            key_cols: Sequence[str]) -> DataFrame:
     """Stored rows a proposed table would update or delete.

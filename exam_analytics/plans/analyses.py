@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 
 from exam_analytics.functions.labels import (ADMINISTRATION_LABELS, SCHOOL_TYPE_LABELS,
                                              decode_label)
-from exam_analytics.functions.scoring import (attended_count, is_regular, mean_half_up,
-                                              objective_sum_exact, overall_total_exact,
-                                              round_half_even)
+from exam_analytics.functions.scoring import (attended_count, is_regular, mean_half_even,
+                                              mean_half_up, mean_order, objective_sum_exact,
+                                              overall_total_exact)
 from exam_analytics.operators.broadcast import broadcast_if_small
 from exam_analytics.operators.dimensions import linked_totals
 from exam_analytics.operators.topk import top_k
 from exam_analytics.plans.inputs import loaded_rows
-from exam_analytics.plans.sql import (AGE_BAND_SQL, ALL_OVERALL_SQL, OBJECTIVE_SQL,
-                                      OVERALL_SQL, RESPONSES_SQL, SCHOOL_LINK_SQL,
-                                      SITE_LINK_SQL, STATS_SQL, with_ctes)
+from exam_analytics.plans.sql import (ALL_OVERALL_SQL, OBJECTIVE_SQL, OVERALL_SQL, RESPONSES_SQL,
+                                      SCHOOL_LINK_SQL, SITE_LINK_SQL, with_ctes)
 from exam_analytics.schemas import (SCHOOL_ATTRIBUTES, SCHOOL_MATCH, SITE_ATTRIBUTES,
                                     SITE_MATCH)
 from exam_analytics.sources.lookups import age_bands
@@ -109,7 +108,7 @@ def top_municipalities_by_score(spark: SparkSession, data_dir: str) -> DataFrame
     """Ten linked school municipality names with the highest mean objective score."""
     means = school_name_means(loaded_rows(spark, data_dir), objective_eligible(),
                               objective_sum_exact()).select(
-        "no_municipio_esc", (F.col("_sum") / F.col("participantes")).alias("_mean"),
+        "no_municipio_esc", mean_order("_sum", "participantes").alias("_mean"),
         (F.col("_sum").cast("double") / F.col("participantes")).alias("media_nota"))
     # Exact means decide the order: equal ones may differ once they are doubles.
     return top_k(means, [F.desc("_mean"), F.asc_nulls_last("no_municipio_esc")], TOP).drop("_mean")
@@ -144,7 +143,7 @@ def top_essay_means(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("no_municipio_esc").alias("municipio"),
                              "tp_dependencia_adm_esc")
               .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
-              .withColumn("_mean", F.col("_sum") / F.col("_n")))
+              .withColumn("_mean", mean_order("_sum", "_n")))
     best = top_k(groups, [F.desc("_mean"), F.asc_nulls_last("uf"),
                           F.asc_nulls_last("municipio"),
                           F.asc_nulls_last("tp_dependencia_adm_esc")], TOP)
@@ -161,12 +160,9 @@ def top_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.sum("nota_final").alias("_sum"), F.count(F.lit(1)).alias("_n")))
     labelled = per_band.join(F.broadcast(age_bands(spark)),
                              F.col("tp_faixa_etaria") == F.col("cd_tipo"))
-    means = (labelled.groupBy("descricao")
-             .agg((F.sum("_sum") / F.sum("_n")).alias("_mean")))
-    best = top_k(means, [F.desc("_mean"), F.asc("descricao")], TOP)
-    return best.select("descricao",
-                       round_half_even(F.col("_mean")).cast("double").alias("media_nota"))
-
+    means = labelled.groupBy("descricao").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    best = top_k(means, [F.desc(mean_order("_sum", "_n")), F.asc("descricao")], TOP)
+    return best.select("descricao", mean_half_even("_sum", "_n").alias("media_nota"))
 
 
 # ---- reference SQL (DuckDB dialect) of the jobs above ---------------------
@@ -198,23 +194,3 @@ FROM responses r JOIN site_link l USING (nu_inscricao, nu_ano)
 WHERE r.tp_prova = 'CN' AND r.tp_presenca = 0
 GROUP BY l.prova_nome, l.prova_uf
 ORDER BY quantidade DESC, no_municipio_prova NULLS LAST, sg_uf_prova NULLS LAST LIMIT 10""")
-
-# Means are rounded half up in whole hundredths; the exact mean decides the order.
-TOP_ESSAY_MEANS_SQL = with_ctes(SCHOOL_LINK_SQL, """
-essays AS (
-    SELECT escola_nome, escola_uf, escola_adm, sum(nu_nota_redacao) AS total, count(*) AS n
-    FROM (SELECT nu_inscricao, nu_ano, nu_nota_redacao FROM loaded
-          WHERE in_treineiro = 0 AND nu_nota_redacao IS NOT NULL)
-    NATURAL JOIN school_link GROUP BY ALL
-)""", select="""
-SELECT escola_nome AS municipio, SIGLA AS uf,
-       coalesce(['Federal', 'Estadual', 'Municipal', 'Privada'][escola_adm],
-                'Não informado') AS esfera,
-       floor(100 * total / n + 0.5) / 100 AS media_redacao
-FROM essays LEFT JOIN estados ON COD = escola_uf
-ORDER BY total / n DESC, uf NULLS LAST, municipio NULLS LAST, escola_adm NULLS LAST LIMIT 10""")
-
-TOP_AGE_BANDS_SQL = with_ctes(ALL_OVERALL_SQL, OVERALL_SQL, STATS_SQL, AGE_BAND_SQL, select="""
-SELECT descricao, media_nota
-FROM faixa JOIN band_scores ON cd_tipo = tp_faixa_etaria JOIN stats USING (tp_faixa_etaria)
-ORDER BY list_avg(notas) DESC, descricao LIMIT 10""")

@@ -1,11 +1,7 @@
-"""Loading later exam years onto a stored model, append-only.
+"""What staging rows add to an append-only model.
 
-The first load builds the model; each later load appends only what is new:
-participants and answer sheets of (registration, year) pairs not stored yet,
-and school or site profiles not stored yet, numbered above the stored
-maximum id. Stored rows are never rewritten, and every load is one atomic
-batch of the append log, so a load stopped midway is invisible and a rerun
-appends exactly what is still missing.
+Participants and answer sheets of (registration, year) pairs not stored yet, and
+school or site profiles not stored yet, numbered above the stored maximum id.
 """
 
 from __future__ import annotations
@@ -17,15 +13,14 @@ from pyspark.sql import functions as F
 
 from exam_analytics.operators.dimensions import school_profiles, site_profiles
 from exam_analytics.operators.keys import dense_ids
-from exam_analytics.plans.inputs import job_root, staged
-from exam_analytics.plans.model import MODEL_TABLES, QUARANTINE, build_model
+from exam_analytics.plans.model import build_model
 from exam_analytics.schemas import SCHOOL_ATTRIBUTES, SITE_ATTRIBUTES
 from exam_analytics.sources.store import AppendLog
 
 PARTICIPANT_KEY = ["nu_inscricao", "nu_ano"]
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+def null_safe_anti(left: DataFrame, right: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     """Rows of ``left`` with no row of ``right`` equal on ``cols`` (NULL equals NULL)."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols])
@@ -35,7 +30,7 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, cols: tuple[str, ...]) ->
 def _new_profiles(stored: DataFrame, candidates: DataFrame, attrs: tuple[str, ...],
                   id_col: str) -> DataFrame:
     """Profiles in ``candidates`` not stored yet, numbered above the stored maximum id."""
-    fresh = _null_safe_anti(candidates, stored, attrs)
+    fresh = null_safe_anti(candidates, stored, attrs)
     top = stored.agg(F.max(id_col)).first()[0] or 0
     return dense_ids(fresh, list(attrs), id_col, start=top + 1)
 
@@ -62,37 +57,3 @@ def model_delta(spark: SparkSession, log: AppendLog, rows: DataFrame,
     return {"escola": new_schools, "local_prova": new_sites,
             "participante": model["participante"],
             "resposta_participante": model["resposta_participante"]}
-
-
-def append_loaded(spark: SparkSession, log: AppendLog, rows: DataFrame) -> str | None:
-    """Append the model rows of loaded staging ``rows`` that are not stored yet.
-
-    Returns the batch id, or None when nothing was new.
-    """
-    delta = model_delta(spark, log, rows)
-    return log.append(delta) if delta else None
-
-
-def log_counts(log: AppendLog, quarantine: DataFrame) -> DataFrame:
-    """Rows per committed table of ``log`` plus the quarantine: ``tabela`` and ``linhas``."""
-    frames = [log.read(name).agg(F.lit(name).alias("tabela"), F.count(F.lit(1)).alias("linhas"))
-              for name in MODEL_TABLES]
-    frames.append(quarantine.agg(F.lit(QUARANTINE).alias("tabela"),
-                                 F.count(F.lit(1)).alias("linhas")))
-    return reduce(DataFrame.unionByName, frames)
-
-
-def incremental_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the exam years one by one, oldest first, onto one append-only model.
-
-    The quarantine is decided over the whole staging file. The first year
-    builds the model; each later year appends new participants, answer
-    sheets and profiles. Rerunning appends nothing twice.
-    """
-    load = staged(spark, data_dir)
-    loaded, quarantine = load.loaded, load.quarantine
-    log = AppendLog(spark, job_root(spark, data_dir, "incremental"))
-    years = sorted(r.nu_ano for r in loaded.select("nu_ano").distinct().collect())
-    for year in years:
-        append_loaded(spark, log, loaded.where(F.col("nu_ano") == year))
-    return log_counts(log, quarantine)

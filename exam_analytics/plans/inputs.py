@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from exam_analytics.schemas import STAGING_COLUMNS
+from exam_analytics.schemas import LOADED_ROWS, REJECTED_ROWS
 from exam_analytics.session import source_key, storage_root
 from exam_analytics.sources.staging import StagingLoad, classify
-from exam_analytics.sources.store import TableStore
+from exam_analytics.sources.store import TableStore, new_run_id
 from exam_analytics.sources.tables import STAGING_TABLE, read_staging, table_path
 
 
-CLASSIFIED = "linhas_classificadas"
-
+LOADED, REJECTED = "microdados_carregados", "quarentena"
 
 def input_state(spark: SparkSession, path: str) -> str:
     """Short name for the files of an input table as they are now (place, size and time)."""
@@ -23,33 +23,38 @@ def input_state(spark: SparkSession, path: str) -> str:
     return f"{count}-{total or 0}".replace("--", "-n")
 
 
-def stored_staging(spark: SparkSession, data_dir: str) -> tuple[TableStore, str]:
+def stored_staging(spark: SparkSession, data_dir: str) -> tuple[TableStore, str, str]:
     """The stored staging load of the files as they are now, written on first use.
 
-    Deduplication and checks of the wide staging rows run once; every job then
-    scans only the columns it needs. Changed, added or removed files make a new
-    load.
+    Returns its store, its run and the state of the files. Deduplication and
+    checks of the wide staging rows run once, and one write fills two typed tables:
+    loaded rows and quarantine. Changed, added or removed files make a new load.
     """
     state = input_state(spark, table_path(data_dir, STAGING_TABLE))
     store = TableStore(spark, f"{job_root(spark, data_dir, 'staging')}/{state}")
-    run = store.latest() or store.write({CLASSIFIED: classify(read_staging(spark, data_dir))})
-    return store, run
+    run = store.latest()
+    if run is None:
+        run = new_run_id()
+        rows = classify(read_staging(spark, data_dir)).withColumnsRenamed(
+            {"nu_inscricao": "texto_inscricao", "_reg": "nu_inscricao"})
+        target = F.when(F.col("motivo").isNull(), LOADED).otherwise(REJECTED)
+        store.write_table(run, "carga", rows.withColumn("tabela", target), ["tabela"])
+        for name, schema in ((LOADED, LOADED_ROWS), (REJECTED, REJECTED_ROWS)):
+            # A table without rows needs a folder, too; appending nothing makes it.
+            spark.createDataFrame([], schema).write.mode("append").parquet(
+                store.table_path(run, f"carga/tabela={name}"))
+        store.commit(run, state)
+    return store, run, state
 
 
 def staged(spark: SparkSession, data_dir: str) -> StagingLoad:
-    """The staging load of ``data_dir``'s staging table, read from its stored rows."""
-    store, run = stored_staging(spark, data_dir)
-    return split_classified(store.read(run, CLASSIFIED))
-
-
-def split_classified(classified: DataFrame) -> StagingLoad:
-    """Loaded rows and quarantine as filters of classified distinct rows."""
-    loaded = classified.where(F.col("motivo").isNull()).select(
-        F.col("_reg").alias("nu_inscricao"),
-        *[c for c in STAGING_COLUMNS if c != "nu_inscricao"], "copias")
-    quarantine = classified.where(F.col("motivo").isNotNull()).select(
-        "nu_inscricao", "nu_ano", "motivo", "copias")
-    return StagingLoad(loaded=loaded, quarantine=quarantine, classified=classified)
+    """The staging load of ``data_dir``'s staging table, read from its stored tables."""
+    store, run, _ = stored_staging(spark, data_dir)
+
+    def table(name: str, schema: T.StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(store.table_path(run, f"carga/tabela={name}"))
+
+    return StagingLoad(loaded=table(LOADED, LOADED_ROWS), rejected=table(REJECTED, REJECTED_ROWS))
 
 
 def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Normalisation: from staging rows to the relational model, and its loads.
+"""Normalisation: from staging rows to the tables of the relational model.
 
 The model holds the two seeded lookups, ``escola`` and ``local_prova``
 (distinct profiles with integer ids), ``participante`` (one row per loaded
@@ -19,22 +19,17 @@ from pyspark.sql import functions as F
 from exam_analytics.operators.dimensions import (exam_site_dimension,
                                                  loaded_school_links, loaded_site_links,
                                                  school_dimension, school_links, site_links)
-from exam_analytics.operators.integrity import (append_only_violations, key_violations,
-                                                length_violations, null_counts,
-                                                unique_violations)
 from exam_analytics.operators.participants import (essays as essay_rows, participant_id,
                                                    participants as participant_rows,
                                                    unpivot_responses as unpivot)
-from exam_analytics.plans.inputs import job_root, loaded_rows, staged
+from exam_analytics.plans.inputs import loaded_rows, staged
 from exam_analytics.plans.sql import RESPONSES_SQL, SCHOOL_LINK_SQL, SITE_LINK_SQL, with_ctes
 from exam_analytics.schemas import PARTICIPANT_ATTRIBUTES, SCHOOL_MATCH, SITE_MATCH
 from exam_analytics.sources.lookups import seed_lookups
-from exam_analytics.sources.store import AppendLog, TableStore, new_run_id
 
 MODEL_TABLES = ("tipo_dependencia_administrativa", "tipo_faixa_etaria", "escola",
                 "local_prova", "participante", "resposta_participante")
 QUARANTINE = "quarentena"
-RESPONSE_KEY = ("nu_inscricao", "nu_ano", "tp_prova")
 
 
 class ModelCheckError(RuntimeError):
@@ -105,50 +100,23 @@ def participant_links(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(site, F.col("sg_uf_prova")).alias("prova_sg_uf"))
 
 
-def responses_log(spark: SparkSession, data_dir: str) -> AppendLog:
-    return AppendLog(spark, job_root(spark, data_dir, "responses"))
-
-
-def append_responses(log: AppendLog, rows: DataFrame) -> str | None:
-    """Append answer sheets not stored yet; refuse any that would change a stored one."""
-    stored = log.read("resposta_participante")
-    if stored is None:
-        return log.append({"resposta_participante": rows})
-    keys = list(RESPONSE_KEY)
-    stored_overlap = stored.join(rows.select(*keys), keys, "left_semi")
-    proposed_overlap = rows.join(stored.select(*keys), keys, "left_semi")
-    clash = append_only_violations(stored_overlap, proposed_overlap, keys)
-    if clash.limit(1).count():
-        raise ModelCheckError("resposta_participante accepts appends only; "
-                              "a stored answer sheet would change")
-    new = rows.join(stored.select(*keys), keys, "left_anti")
-    return log.append({"resposta_participante": new})
-
-
-def unpivot_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four answer-sheet rows per participant, appended to the append-only
-    ``resposta_participante`` table; returns the rows of this load."""
-    rows = unpivot(loaded_rows(spark, data_dir))
-    append_responses(responses_log(spark, data_dir), rows)
-    return rows
-
-
 # ---- the whole model ---------------------------------------------------------
 
 def build_model(spark: SparkSession, loaded: DataFrame,
-                schools: DataFrame | None = None, sites: DataFrame | None = None
-                ) -> dict[str, DataFrame]:
+                schools: DataFrame | None = None, sites: DataFrame | None = None,
+                keep: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """The model tables from loaded rows (lazy).
 
     ``schools`` and ``sites`` are existing dimensions to link against;
-    by default they are built from ``loaded``.
+    by default they are built from ``loaded``. ``keep`` names further columns of
+    ``loaded`` for the participants.
     """
     escola = schools if schools is not None else school_dimension(loaded)
     local = sites if sites is not None else exam_site_dimension(loaded)
     # The link ids are joined onto each participant's own projection, so
     # only the small link tables are joined; staging rows never meet
     # themselves in a join.
-    attrs = ("nu_inscricao", *PARTICIPANT_ATTRIBUTES)
+    attrs = ("nu_inscricao", *PARTICIPANT_ATTRIBUTES, *keep)
     base = loaded.select(*attrs, F.col("in_treineiro").alias("_trainee_code"),
                          *SCHOOL_MATCH, *SITE_MATCH)
     linked = link_rows(base, school_links(escola, with_id=True).drop("no_municipio_esc"),
@@ -162,106 +130,6 @@ def build_model(spark: SparkSession, loaded: DataFrame,
             "participante": participante, "resposta_participante": resposta}
 
 
-def blocking_violations(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Counts of the rules that refuse a load: keys, uniques, NOT NULL and lengths."""
-    checks = {
-        "escola.id_escola": key_violations(tables["escola"], ["id_escola"]),
-        "local_prova.id_local_prova": key_violations(tables["local_prova"], ["id_local_prova"]),
-        "participante.id_participante": key_violations(tables["participante"],
-                                                       ["id_participante"]),
-        "participante.nu_inscricao_nu_ano": unique_violations(tables["participante"],
-                                                              ["nu_inscricao", "nu_ano"]),
-        "resposta_participante.id_resposta": key_violations(tables["resposta_participante"],
-                                                            ["id_resposta"]),
-        "resposta_participante.tx_resposta": length_violations(
-            tables["resposta_participante"], {"tx_resposta": 50}, ["id_resposta"]),
-    }
-    nulls = null_counts(tables["resposta_participante"],
-                        ["id_participante", "tp_prova", "tp_presenca"])
-    parts = [df.agg(F.lit(name).alias("regra"), F.count(F.lit(1)).alias("n"))
-             for name, df in checks.items()]
-    parts.append(nulls.select(F.concat(F.lit("resposta_participante."), "coluna",
-                                       F.lit(".not_null")).alias("regra"),
-                              F.col("nulos").alias("n")))
-    counts = reduce(DataFrame.unionByName, parts).where(F.col("n") > 0).collect()
-    return {r.regra: r.n for r in counts}
-
-
-def model_store(spark: SparkSession, data_dir: str) -> TableStore:
-    return TableStore(spark, job_root(spark, data_dir, "model"))
-
-
-def publish_model(spark: SparkSession, store: TableStore, loaded: DataFrame,
-                  quarantine: DataFrame) -> str:
-    """Write the model into a new run, check it, and commit only if it passes.
-
-    The dimensions are written first and the participants are linked to the
-    stored copies, so no id is computed twice. Readers see committed runs
-    only, so a failed check (or a stop midway) leaves the previous model
-    readable and unchanged.
-    """
-    run = new_run_id()
-    for name in ("escola", "local_prova"):
-        builder = school_dimension if name == "escola" else exam_site_dimension
-        store.write_table(run, name, builder(loaded))
-    tables = build_model(spark, loaded, schools=store.read(run, "escola"),
-                         sites=store.read(run, "local_prova"))
-    for name, df in tables.items():
-        if name not in ("escola", "local_prova"):
-            store.write_table(run, name, df)
-    store.write_table(run, QUARANTINE, quarantine)
-    written = {name: store.read(run, name) for name in tables}
-    bad = blocking_violations(written)
-    if bad:
-        raise ModelCheckError(f"model not published, violations: {bad}")
-    store.commit(run)
-    return run
-
-
-def table_counts(store: TableStore, run: str) -> DataFrame:
-    """One row per stored table: ``tabela`` and ``linhas``."""
-    frames = [store.read(run, name).agg(F.lit(name).alias("tabela"),
-                                        F.count(F.lit(1)).alias("linhas"))
-              for name in (*MODEL_TABLES, QUARANTINE)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def normalize_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole load: seed, build, validate and write the model; report row counts.
-
-    The loaded staging rows are written first (cutting the lineage every
-    model table shares), then the model is built from that copy.
-    """
-    load = staged(spark, data_dir)
-    loaded, quarantine = load.loaded, load.quarantine
-    store = model_store(spark, data_dir)
-    run = publish_model(spark, store, loaded, quarantine)
-    return table_counts(store, run)
-
-
-def check_append_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer sheets a reload of staging would update or delete in the stored model.
-
-    Compares the latest published ``resposta_participante`` with the one
-    the current staging file yields, on the natural key (registration,
-    year, subject); new sheets are inserts and pass. With no published
-    model yet, one is published first and the check finds nothing.
-    """
-    store = model_store(spark, data_dir)
-    run = store.latest()
-    if run is None:
-        normalize_model(spark, data_dir).collect()
-        run = store.latest()
-    cols = ["nu_inscricao", "nu_ano", "tp_prova", "co_prova", "tp_presenca", "nu_nota",
-            "tx_resposta", "tp_lingua"]
-    stored = store.read(run, "resposta_participante").select(*cols)
-    proposed = unpivot(loaded_rows(spark, data_dir)).select(*cols)
-    return append_only_violations(stored, proposed, RESPONSE_KEY)
-
-
 # ---- reference SQL (DuckDB dialect) of the jobs above ---------------------
 
 LOAD_STAGING_SQL = with_ctes(select="""

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exam_analytics.operators.broadcast import broadcast_if_small
-from exam_analytics.operators.dimensions import school_profiles
 from exam_analytics.operators.integrity import (key_violations, length_violations, null_counts,
-                                                orphan_values)
+                                                reference_orphans)
 from exam_analytics.plans.inputs import staged
-from exam_analytics.plans.model import build_model
 from exam_analytics.plans.sql import RESPONSES_SQL, with_ctes
+from exam_analytics.plans.stored_model import load_model
 from exam_analytics.schemas import SUBJECT_TAGS, SUBJECTS
 from exam_analytics.sources.staging import ANSWER_LIMIT, StagingLoad
 from exam_analytics.sources.tables import (read_answer_keys, read_requests, read_staging,
@@ -40,9 +40,11 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_registration_year(spark: SparkSession, data_dir: str,
                                    load: StagingLoad | None = None) -> DataFrame:
     """(registration, year) pairs that staging holds more than once, with their versions."""
-    rows = (load or staged(spark, data_dir)).classified
-    return (rows.where(F.col("_reg").isNotNull() & F.col("nu_ano").isNotNull())
-            .groupBy(F.col("_reg").alias("nu_inscricao"), "nu_ano")
+    load = load or staged(spark, data_dir)
+    rows = reduce(DataFrame.unionByName, [df.select("nu_inscricao", "nu_ano", "copias")
+                                          for df in (load.loaded, load.rejected)])
+    return (rows.where(F.col("nu_inscricao").isNotNull() & F.col("nu_ano").isNotNull())
+            .groupBy("nu_inscricao", "nu_ano")
             .agg(F.sum("copias").alias("linhas"), F.count(F.lit(1)).alias("versoes"))
             .where(F.col("linhas") >= 2))
 
@@ -55,60 +57,32 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_lengths(spark: SparkSession, data_dir: str,
                   load: StagingLoad | None = None) -> DataFrame:
     """Distinct staging rows with an answer string over the 50-character limit."""
-    rows = (load or staged(spark, data_dir)).classified
-    return length_violations(rows, ANSWER_COLUMNS, ["nu_inscricao", "nu_ano"]).select(
-        "nu_inscricao", "nu_ano", "coluna", F.col("comprimento").cast("int"))
-
-
-def foreign_key_orphans(spark: SparkSession, loaded: DataFrame, answer_keys: DataFrame
-                        ) -> DataFrame:
-    """Orphan values of the model's six references, built from ``loaded`` rows."""
-    model = build_model(spark, loaded)
-    people, sheets = model["participante"], model["resposta_participante"]
-    checks = {
-        "escola_dependencia": orphan_values(school_profiles(loaded), "tp_dependencia_adm_esc",
-                                            allowed=F.col("valor").between(1, 4)),
-        "participante_faixa": orphan_values(loaded, "tp_faixa_etaria",
-                                            allowed=F.col("valor").between(1, 20)),
-        "resposta_gabarito": orphan_values(sheets, "co_prova",
-                                           broadcast_if_small(answer_keys), "co_prova"),
-        "participante_escola": orphan_values(people, "id_escola", model["escola"]),
-        "participante_local": orphan_values(people, "id_local_prova", model["local_prova"]),
-        "resposta_participante": orphan_values(sheets, "id_participante", people),
-    }
-    parts = [df.select(F.lit(name).alias("relacao"), F.col("valor").cast("long"), "linhas")
-             for name, df in checks.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = (load or staged(spark, data_dir)).rejected
+    return length_violations(rows, ANSWER_COLUMNS, ["texto_inscricao", "nu_ano"]).select(
+        F.col("texto_inscricao").alias("nu_inscricao"), "nu_ano", "coluna", F.col("comprimento").cast("int"))
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str,
-                       load: StagingLoad | None = None) -> DataFrame:
-    """Orphan codes in the model's references: administration, school, site,
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan codes in the stored model's references: administration, school, site,
     age band, participant and booklet."""
-    load = load or staged(spark, data_dir)
-    return foreign_key_orphans(spark, load.loaded, read_answer_keys(spark, data_dir))
+    model = load_model(spark, data_dir)
+    people, sheets, schools, sites = (model.table(name) for name in (
+        "participante", "resposta_participante", "escola", "local_prova"))
+    return reference_orphans(people, sheets, schools, sites, read_answer_keys(spark, data_dir))
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts of every integrity rule of the load, in one plan.
-
-    Nothing of the model is written: the distinct staging rows are
-    stored once and every rule reads its own columns of it.
-    """
+    """Violation counts of every integrity rule of the load, in one plan."""
     load = staged(spark, data_dir)
-    rows = load.classified
     counts = {
         "primary_key": check_primary_keys(spark, data_dir).agg(F.count(F.lit(1))),
         "unique_registration_year":
             check_unique_registration_year(spark, data_dir, load).agg(F.count(F.lit(1))),
         "not_null": check_not_null(spark, data_dir).agg(F.sum("nulos")),
         "length": check_lengths(spark, data_dir, load).agg(F.count(F.lit(1))),
-        "foreign_key": check_foreign_keys(spark, data_dir, load).agg(F.sum("linhas")),
-        "unparsable_registration": rows.agg(F.count_if(F.col("_reg").isNull())),
-        "quarantined": rows.agg(F.count_if(F.col("motivo").isNotNull())),
+        "foreign_key": check_foreign_keys(spark, data_dir).agg(F.sum("linhas")),
+        "unparsable_registration": load.rejected.agg(F.count_if(F.col("nu_inscricao").isNull())),
+        "quarantined": load.rejected.agg(F.count(F.lit(1))),
     }
     parts = [df.select(F.lit(rule).alias("regra"),
                        F.coalesce(F.col(df.columns[0]).cast("long"), F.lit(0)).alias("violacoes"))
@@ -150,15 +124,15 @@ def repeat_candidates_across_years(spark: SparkSession, data_dir: str) -> DataFr
 
 def conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per conflicting (registration, year) and subject, how its versions differ."""
-    rows = staged(spark, data_dir).classified.where(F.col("motivo") == "conflict")
-    sheets = rows.select("_reg", "nu_ano", F.inline(F.array(*[
+    rows = staged(spark, data_dir).rejected.where(F.col("motivo") == "conflict")
+    sheets = rows.select("nu_inscricao", "nu_ano", F.inline(F.array(*[
         F.struct(F.lit(tag).alias("tp_prova"),
                  F.struct(F.col(f"tp_presenca_{s}").alias("tp_presenca"),
                           F.col(f"nu_nota_{s}").alias("nu_nota"),
                           F.col(f"tx_respostas_{s}").alias("tx_resposta")).alias("_sheet"),
                  F.col(f"nu_nota_{s}").alias("_nota"))
         for s, tag in zip(SUBJECTS, SUBJECT_TAGS)])))
-    return (sheets.groupBy(F.col("_reg").alias("nu_inscricao"), "nu_ano", "tp_prova")
+    return (sheets.groupBy("nu_inscricao", "nu_ano", "tp_prova")
             .agg(F.count(F.lit(1)).alias("versoes"),
                  F.count_distinct("_sheet").alias("_kinds"),
                  F.array_sort(F.collect_set("_nota")).alias("notas"))

@@ -18,8 +18,8 @@ from exam_analytics.operators.broadcast import broadcast_if_small
 from exam_analytics.operators.participants import participants
 from exam_analytics.functions.times import utc_day
 from exam_analytics.plans.inputs import loaded_rows
-from exam_analytics.plans.sql import (AGE_BAND_SQL, ALL_OVERALL_SQL, DEDUP_SQL, OVERALL_SQL,
-                                      REGISTRATION_SQL, RESPONSES_SQL, STATS_SQL, with_ctes)
+from exam_analytics.plans.sql import (AGE_BAND_SQL, ALL_OVERALL_SQL, DEDUP_SQL,
+                                      REGISTRATION_SQL, with_ctes)
 from exam_analytics.plans.statistics import SNAPSHOT_ROW_LIMIT, stored_statistics
 from exam_analytics.sources.lookups import age_bands
 from exam_analytics.sources.tables import read_requests
@@ -242,32 +242,13 @@ def request_latency_percentiles(spark: SparkSession, data_dir: str,
 
 # ---- reference SQL (DuckDB dialect) of the jobs above ---------------------
 
-_BASE = (RESPONSES_SQL, ALL_OVERALL_SQL, OVERALL_SQL, STATS_SQL, REGISTRATION_SQL, DEDUP_SQL)
-
 REQUEST_DEDUP_SQL = with_ctes(DEDUP_SQL, select="SELECT * FROM dedup")
 
-TOTAL_SCORE_LOOKUP_SQL = with_ctes(*_BASE, select="""
+TOTAL_SCORE_LOOKUP_SQL = with_ctes(ALL_OVERALL_SQL, REGISTRATION_SQL, DEDUP_SQL, select="""
 SELECT d.id_solicitacao, d.nu_inscricao_a AS nu_inscricao, r.nota_total
-FROM dedup d LEFT JOIN reg r ON r.nu_inscricao = d.nu_inscricao_a
+FROM dedup d LEFT JOIN reg_totals r ON r.nu_inscricao = d.nu_inscricao_a
 WHERE d.tp_solicitacao = 'NOTA'""")
 
-_COMPARISON = """
-SELECT d.id_solicitacao, d.nu_inscricao_a, d.nu_inscricao_b,
-       a.nota_total AS nota_a, b.nota_total AS nota_b,
-       CASE WHEN a.faixa = b.faixa THEN a.nota_total - b.nota_total
-            ELSE (a.nota_total - a.media_nota) / a.desvio_padrao
-                 - (b.nota_total - b.media_nota) / b.desvio_padrao END AS comparar_participantes,
-       CASE WHEN a.faixa = b.faixa THEN 'pontos' ELSE 'z' END AS metodo
-FROM dedup d
-LEFT JOIN reg a ON a.nu_inscricao = d.nu_inscricao_a
-LEFT JOIN reg b ON b.nu_inscricao = d.nu_inscricao_b
-WHERE d.tp_solicitacao = 'COMPARAR'"""
-
-PARTICIPANT_COMPARISON_SQL = with_ctes(*_BASE, select=_COMPARISON)
-
-SQL_SCORE_FUNCTIONS_SQL = with_ctes(*_BASE, select=f"""
-SELECT id_solicitacao, nota_a, nota_b, comparar_participantes FROM ({_COMPARISON})""")
-
 PARTICIPANT_PROFILES_SQL = with_ctes(DEDUP_SQL, AGE_BAND_SQL, select="""
 SELECT d.id_solicitacao, f.descricao, l.nu_inscricao, l.nu_ano, l.tp_faixa_etaria, l.tp_sexo,
        l.tp_estado_civil, l.tp_cor_raca, l.tp_nacionalidade, l.tp_st_conclusao,

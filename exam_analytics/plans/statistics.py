@@ -2,7 +2,8 @@
 
 The snapshot is computed once per staging source and then only read, as the
 project's materialized view is: comparisons and z-scores use the stored
-rounded mean and deviation even if staging has grown since.
+rounded mean and deviation even if staging has grown since, until a refresh
+replaces the snapshot.
 """
 
 from __future__ import annotations
@@ -12,19 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exam_analytics.functions.scoring import round_half_even
+from exam_analytics.functions.scoring import mean_half_even, round_half_even
 from exam_analytics.operators.broadcast import broadcast_if_small
 from exam_analytics.operators.quantiles import distribution, value_ranks
 from exam_analytics.plans.analyses import overall_score_rows
 from exam_analytics.plans.inputs import job_root, loaded_rows
-from exam_analytics.plans.sql import (AGE_BAND_SQL, ALL_OVERALL_SQL, OVERALL_SQL, RESPONSES_SQL,
-                                      STATS_SQL, with_ctes)
+from exam_analytics.plans.sql import ALL_OVERALL_SQL, OVERALL_SQL, RESPONSES_SQL, with_ctes
 from exam_analytics.schemas import STATISTICS, SUBJECT_TAGS, SUBJECTS
 from exam_analytics.sources.lookups import age_bands
-from exam_analytics.sources.store import TableStore
+from exam_analytics.sources.store import CurrentTables
 
 QUARTILES = {"primeiro_quartil": 0.25, "mediana": 0.5, "terceiro_quartil": 0.75}
 SNAPSHOT_TABLE = "estatisticas_participante"
+EARLIER_TABLE = "estatisticas_anteriores"
 # The snapshot holds one row per age-band code seen in staging; codes are
 # small integers, so it is broadcast after a size check like any lookup.
 SNAPSHOT_ROW_LIMIT = 10_000
@@ -41,11 +42,12 @@ def score_statistics(scores: DataFrame, group_cols: Sequence[str], value: str,
     it is rounded.
     """
     dist = distribution(scores, group_cols, value, QUARTILES)
-    mean = F.col("total") / F.col("n")
+    mean = (mean_half_even("total", "n") if round_mean
+            else F.col("total").cast("double") / F.col("n"))
     return dist.select(
         *group_cols,
         F.col("n").alias("quantidade"),
-        (round_half_even(mean) if round_mean else mean).cast("double").alias("media"),
+        mean.alias("media"),
         F.sqrt("variance").alias("desvio_padrao"),
         F.col("minimum").cast("double").alias("menor_nota"),
         F.col("maximum").cast("double").alias("maior_nota"),
@@ -60,21 +62,44 @@ def age_band_statistics_frame(loaded: DataFrame) -> DataFrame:
                          .cast(f.dataType).alias(f.name) for f in STATISTICS.fields])
 
 
-def snapshot_store(spark: SparkSession, data_dir: str) -> TableStore:
-    return TableStore(spark, job_root(spark, data_dir, "statistics"))
+def snapshot_store(spark: SparkSession, data_dir: str) -> CurrentTables:
+    return CurrentTables(spark, job_root(spark, data_dir, "statistics"))
 
 
 def stored_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics snapshot of ``data_dir``; built and stored only if none exists.
 
-    The first committed snapshot wins and is never refreshed.
+    Later rows do not change it; only :func:`refresh_age_band_statistics` replaces it.
     """
     store = snapshot_store(spark, data_dir)
-    run = store.first()
-    if run is None:
-        store.write({SNAPSHOT_TABLE: age_band_statistics_frame(loaded_rows(spark, data_dir))})
-        run = store.first()
-    return store.read(run, SNAPSHOT_TABLE)
+    if store.folder() is None:
+        store.replace({SNAPSHOT_TABLE: age_band_statistics_frame(loaded_rows(spark, data_dir))})
+    return store.read(SNAPSHOT_TABLE)
+
+
+def refresh_age_band_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored snapshot after the latest exam year, and tell how far bands moved.
+
+    The snapshot of all earlier years is written first, then the one of all years
+    beside it; comparisons read the old snapshot until both are complete.
+    """
+    loaded = loaded_rows(spark, data_dir)
+    latest = loaded.agg(F.max("nu_ano")).first()[0]
+    store = snapshot_store(spark, data_dir)
+    store.replace({
+        EARLIER_TABLE: age_band_statistics_frame(loaded.where(F.col("nu_ano") < latest)),
+        SNAPSHOT_TABLE: age_band_statistics_frame(loaded)})
+    measures = ("quantidade", "media_nota", "desvio_padrao", "mediana")
+
+    def side(table: str, suffix: str) -> DataFrame:
+        return store.read(table).select(
+            F.col("tp_faixa_etaria").alias(f"faixa_{suffix}"),
+            *[F.col(m).alias(f"{m}_{suffix}") for m in measures])
+
+    both = side(SNAPSHOT_TABLE, "depois").join(
+        side(EARLIER_TABLE, "antes"), F.expr("faixa_antes <=> faixa_depois"), "left")
+    return both.select(F.col("faixa_depois").alias("tp_faixa_etaria"),
+                       *[f"{m}_{suffix}" for suffix in ("antes", "depois") for m in measures])
 
 
 def age_band_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,42 +211,6 @@ def subject_score_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BASE = (RESPONSES_SQL, ALL_OVERALL_SQL, OVERALL_SQL)
 
-AGE_BAND_STATISTICS_SQL = with_ctes(*_BASE, STATS_SQL, select="SELECT * FROM stats")
-
-AGE_BAND_REPORT_SQL = with_ctes(*_BASE, STATS_SQL, AGE_BAND_SQL, select="""
-SELECT f.descricao, s.quantidade, s.media_nota AS media,
-       round_even(s.desvio_padrao, 0) AS desvio_padrao, round_even(s.menor_nota, 0) AS menor_nota,
-       round_even(s.maior_nota, 0) AS maior_nota,
-       round_even(s.primeiro_quartil, 0) AS primeiro_quartil, round_even(s.mediana, 0) AS mediana,
-       round_even(s.terceiro_quartil, 0) AS terceiro_quartil
-FROM stats s JOIN faixa f ON f.cd_tipo = s.tp_faixa_etaria""")
-
-AGE_BAND_STATISTICS_BY_YEAR_SQL = with_ctes(*_BASE, select="""
-SELECT p.nu_ano, p.tp_faixa_etaria, count(*) AS quantidade,
-       round_even(avg(o.nota_final), 0) AS media_nota, stddev_samp(o.nota_final) AS desvio_padrao,
-       min(o.nota_final) AS menor_nota, max(o.nota_final) AS maior_nota,
-       quantile_cont(o.nota_final, 0.25) AS primeiro_quartil,
-       quantile_cont(o.nota_final, 0.5) AS mediana,
-       quantile_cont(o.nota_final, 0.75) AS terceiro_quartil
-FROM overall o JOIN loaded p USING (nu_inscricao, nu_ano)
-GROUP BY p.nu_ano, p.tp_faixa_etaria""")
-
-AGE_BAND_ZSCORES_SQL = with_ctes(*_BASE, STATS_SQL, select="""
-SELECT o.nu_inscricao, o.nu_ano, p.tp_faixa_etaria, o.nota_final AS nota_total,
-       CASE WHEN s.desvio_padrao <> 0
-            THEN (o.nota_final - s.media_nota) / s.desvio_padrao END AS z
-FROM all_overall o JOIN loaded p USING (nu_inscricao, nu_ano)
-LEFT JOIN stats s ON s.tp_faixa_etaria = p.tp_faixa_etaria""")
-
-ZSCORE_OUTLIERS_SQL = with_ctes(*_BASE, STATS_SQL, select="""
-SELECT * FROM (
-    SELECT o.nu_inscricao, o.nu_ano, p.tp_faixa_etaria, o.nota_final AS nota_total,
-           CASE WHEN s.desvio_padrao <> 0
-                THEN (o.nota_final - s.media_nota) / s.desvio_padrao END AS z
-    FROM overall o JOIN loaded p USING (nu_inscricao, nu_ano)
-    LEFT JOIN stats s ON s.tp_faixa_etaria = p.tp_faixa_etaria
-) WHERE abs(z) > 3""")
-
 BAND_PERCENTILE_RANK_SQL = with_ctes(*_BASE, select="""
 SELECT o.nu_inscricao, o.nu_ano, p.tp_faixa_etaria, o.nota_final,
        rank() OVER (PARTITION BY p.tp_faixa_etaria ORDER BY o.nota_final DESC) AS posicao,

@@ -36,6 +36,13 @@ STAGING = _struct(
 
 STAGING_COLUMNS = tuple(f.name for f in STAGING.fields)
 
+_LOADED = [("nu_inscricao", L), *[(f.name, f.dataType) for f in STAGING.fields[1:]], ("copias", L)]
+LOADED_ROWS = _struct(*_LOADED)
+"""Loaded staging rows: the registration as a number, and how often the file holds the row."""
+
+REJECTED_ROWS = _struct(("texto_inscricao", S), *_LOADED, ("motivo", S))
+"""Quarantined staging rows, with the registration as in the file and the reason."""
+
 REQUESTS = _struct(
     ("id_solicitacao", L), ("tp_solicitacao", S), ("nu_inscricao_a", L),
     ("nu_inscricao_b", L), ("ts_solicitacao", T.TimestampType()),

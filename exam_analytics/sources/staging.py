@@ -102,15 +102,19 @@ class StagingLoad:
     """The outcome of a staging load.
 
     ``loaded``: typed staging rows, one per (registration, year), with the
-    registration parsed to bigint and ``copias``. ``quarantine``: one row per
-    distinct rejected row with the registration as in the file, the year,
-    ``motivo`` and ``copias``. ``classified``: every distinct row with its
-    parsed registration and reason, for the data-quality jobs.
+    registration parsed to bigint and ``copias``. ``rejected``: every other
+    distinct row with ``texto_inscricao``, the registration as in the file, and
+    ``motivo``.
     """
 
     loaded: DataFrame
-    quarantine: DataFrame
-    classified: DataFrame
+    rejected: DataFrame
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """One row per rejected row: registration as in the file, year, reason and copies."""
+        return self.rejected.select(F.col("texto_inscricao").alias("nu_inscricao"), "nu_ano",
+                                    "motivo", "copias")
 
 
 def _any_sql(template: str) -> str:

@@ -17,8 +17,7 @@ from exam_analytics.functions.times import utc_hour
 from exam_analytics.plans.inputs import job_root, loaded_rows
 from exam_analytics.plans.requests import (COMPARAR, NOTA, PERFIL, compare_scores,
                                            dedup_requests, registration_scores)
-from exam_analytics.plans.sql import (ALL_OVERALL_SQL, DEDUP_SQL, OVERALL_SQL,
-                                      REGISTRATION_SQL, RESPONSES_SQL, STATS_SQL, with_ctes)
+from exam_analytics.plans.sql import DEDUP_SQL
 from exam_analytics.plans.statistics import stored_statistics
 from exam_analytics.schemas import REQUESTS
 from exam_analytics.sources.store import AppendLog, TableStore
@@ -119,24 +118,6 @@ def stream_request_counts_hourly(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---- reference SQL (DuckDB dialect) of the jobs above ---------------------
 
-STREAM_REQUEST_ANSWERS_SQL = with_ctes(
-    RESPONSES_SQL, ALL_OVERALL_SQL, OVERALL_SQL, STATS_SQL, REGISTRATION_SQL, DEDUP_SQL,
-    select="""
-SELECT d.id_solicitacao, d.tp_solicitacao,
-       CASE d.tp_solicitacao
-           WHEN 'NOTA' THEN a.nota_total
-           WHEN 'COMPARAR' THEN
-               CASE WHEN a.faixa = b.faixa THEN a.nota_total - b.nota_total
-                    ELSE (a.nota_total - a.media_nota) / a.desvio_padrao
-                         - (b.nota_total - b.media_nota) / b.desvio_padrao END
-           WHEN 'PERFIL' THEN CAST(coalesce(pf.perfis, 0) AS DOUBLE) END AS resultado
-FROM dedup d
-LEFT JOIN reg a ON a.nu_inscricao = d.nu_inscricao_a
-LEFT JOIN reg b ON b.nu_inscricao = d.nu_inscricao_b
-LEFT JOIN (SELECT nu_inscricao, count(*) AS perfis FROM loaded
-           WHERE tp_faixa_etaria BETWEEN 1 AND 20 GROUP BY nu_inscricao) pf
-       ON pf.nu_inscricao = d.nu_inscricao_a""")
-
 STREAM_REQUEST_COUNTS_HOURLY_SQL = f"""
 WITH {DEDUP_SQL.strip()}
 SELECT date_trunc('hour', ts_solicitacao) AS janela_inicio, tp_solicitacao,

@@ -14,8 +14,6 @@ CASES = [
     (A.overall_totals, A.OVERALL_TOTALS_SQL, False),
     (A.top_municipalities_by_score, A.TOP_MUNICIPALITIES_BY_SCORE_SQL, True),
     (A.top_absence_sites, A.TOP_ABSENCE_SITES_SQL, True),
-    (A.top_essay_means, A.TOP_ESSAY_MEANS_SQL, True),
-    (A.top_age_bands, A.TOP_AGE_BANDS_SQL, True),
 ]
 
 

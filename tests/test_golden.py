@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from exam_analytics.plans import analyses as A
 from exam_analytics.plans import model as M
+from exam_analytics.plans import stored_model as SM
 from exam_analytics.plans import requests as R
 from exam_analytics.plans import statistics as S
 from exam_analytics.plans.inputs import loaded_rows
@@ -34,7 +35,7 @@ def rows(df):
 
 def test_counts(spark, fixture_dir):
     assert A.participant_count(spark, fixture_dir).first()["count"] == 11
-    counts = {r.tabela: r.linhas for r in M.normalize_model(spark, fixture_dir).collect()}
+    counts = {r.tabela: r.linhas for r in SM.normalize_model(spark, fixture_dir).collect()}
     assert counts == {"tipo_dependencia_administrativa": 4, "tipo_faixa_etaria": 20,
                       "escola": 4, "local_prova": 2, "participante": 11,
                       "resposta_participante": 44, "quarentena": 0}

@@ -5,9 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from exam_analytics.plans import answer_keys as K
 from exam_analytics.plans import model as M
+from exam_analytics.plans import open_data as O
+from exam_analytics.plans import places as C
 from exam_analytics.plans import quality as Q
 from exam_analytics.plans import reports as P
+from exam_analytics.plans import stored_model as SM
 from exam_analytics.schemas import SCHOOL_ATTRIBUTES, SITE_ATTRIBUTES
 from tests.conftest import assert_same_rows
 
@@ -15,9 +19,9 @@ CASES = [
     (M.load_staging, M.LOAD_STAGING_SQL),
     (M.participants_job, M.PARTICIPANTS_SQL),
     (M.participant_links, M.PARTICIPANT_LINKS_SQL),
-    (M.unpivot_responses, M.UNPIVOT_RESPONSES_SQL),
+    (SM.unpivot_responses, M.UNPIVOT_RESPONSES_SQL),
     (M.essays_job, M.ESSAYS_SQL),
-    (M.normalize_model, M.MODEL_COUNTS_SQL),
+    (SM.normalize_model, M.MODEL_COUNTS_SQL),
     (Q.check_primary_keys, Q.CHECK_PRIMARY_KEYS_SQL),
     (Q.check_unique_registration_year, Q.CHECK_UNIQUE_REGISTRATION_YEAR_SQL),
     (Q.check_not_null, Q.CHECK_NOT_NULL_SQL),
@@ -38,6 +42,13 @@ CASES = [
     (P.participant_results_wide, P.PARTICIPANT_RESULTS_WIDE_SQL),
     (P.export_participant_results, P.EXPORT_PARTICIPANT_RESULTS_SQL),
     (P.booklet_usage, P.BOOKLET_USAGE_SQL),
+    (SM.incremental_year_load, M.MODEL_COUNTS_SQL),
+    (K.answer_grading, K.ANSWER_GRADING_SQL),
+    (K.graded_answer_sheets, K.GRADED_ANSWER_SHEETS_SQL),
+    (K.distractor_analysis, K.DISTRACTOR_ANALYSIS_SQL),
+    (O.open_data_extract, O.OPEN_DATA_EXTRACT_SQL),
+    (C.municipality_dimension, C.MUNICIPALITY_DIMENSION_SQL),
+    (C.school_profile_drift, C.SCHOOL_PROFILE_DRIFT_SQL),
 ]
 
 
@@ -85,13 +96,7 @@ def test_rollup_levels_sum_to_total(spark, sf_dir):
 
 
 def test_model_rows_per_participant(spark, sf_dir):
-    run = M.model_store(spark, sf_dir).latest() or None
-    if run is None:
-        M.normalize_model(spark, sf_dir).collect()
-        run = M.model_store(spark, sf_dir).latest()
-    store = M.model_store(spark, sf_dir)
-    people = store.read(run, "participante")
-    sheets = store.read(run, "resposta_participante")
-    per = sheets.groupBy("id_participante").count()
+    model = SM.load_model(spark, sf_dir)
+    per = model.table("resposta_participante").groupBy("id_participante").count()
     assert per.where(F.col("count") != 4).count() == 0
-    assert per.count() == people.count()
+    assert per.count() == model.table("participante").count()

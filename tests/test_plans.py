@@ -13,6 +13,8 @@ from exam_analytics.plans import quality as Q
 from exam_analytics.plans import reports as P
 from exam_analytics.plans import requests as R
 from exam_analytics.plans import statistics as S
+from exam_analytics.sources.staging import classify
+from exam_analytics.sources.tables import read_staging
 
 JOBS = [A.top_municipalities_by_score, A.top_absence_sites, A.top_essay_means, A.top_age_bands,
         S.age_band_statistics_by_year, S.band_percentile_rank, S.subject_score_statistics,
@@ -47,11 +49,14 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
                         "tp_presenca_lc", "tp_presenca_mt"}
 
 
-def test_staging_shuffled_once_in_full(spark, sf_dir):
-    """Only the distinct aggregate exchanges all staging columns."""
-    text = plan_text(A.participants_by_school_type(spark, sf_dir), "simple")
-    wide = [line for line in text.splitlines()
-            if "Exchange hashpartitioning(" in line and "tx_respostas_cn" in line
-            and "nu_nota_redacao" not in line.split("hashpartitioning(")[0]]
-    full = [line for line in wide if "17 more fields" in line or "18 more fields" in line]
-    assert len(full) <= 2  # the distinct of all rows, and of the few candidate-key rows
+def test_staging_rows_are_shuffled_once_in_full(spark, sf_dir):
+    """Of the load's exchanges, only the distinct of all rows and of the few repeated keys
+    carry answer strings."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", "200")
+    try:
+        text = plan_text(classify(read_staging(spark, sf_dir)), "simple")
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    by_row = [line for line in text.splitlines() if "Exchange hashpartitioning(" in line
+              and "tx_respostas_cn" in line.split("hashpartitioning(")[1]]
+    assert len(by_row) == 2

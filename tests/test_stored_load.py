@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from exam_analytics.functions.times import utc_day, utc_hour
 from exam_analytics.plans.analyses import participant_count, top_municipalities_by_score
 from exam_analytics.plans.inputs import stored_staging
-from exam_analytics.plans.model import normalize_model
+from exam_analytics.plans.stored_model import normalize_model
 from exam_analytics.streaming.request_stream import stream_request_answers
 from exam_analytics.streaming.staging_stream import stream_staging_load
 

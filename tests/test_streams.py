@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import types as T
 
 from exam_analytics import schemas
-from exam_analytics.plans import model as M
+from exam_analytics.plans import stored_model as SM
 from exam_analytics.streaming import request_stream, staging_stream
 from tests import golden
 
@@ -41,7 +41,7 @@ def test_staging_stream_matches_batch_load(spark):
                now - 100 + i)
     batch_dir = golden.write_tables(spark, tempfile.mkdtemp(prefix="batch-"),
                                     rows=[r for part in files for r in part])
-    want = {r.tabela: r.linhas for r in M.normalize_model(spark, batch_dir).collect()}
+    want = {r.tabela: r.linhas for r in SM.normalize_model(spark, batch_dir).collect()}
     got = {r.tabela: r.linhas for r in staging_stream.stream_staging_load(spark, stream_dir)
            .collect()}
     assert got == want
