@@ -30,6 +30,7 @@ END_OF_TEXT = 2
 CACHED_WORDS = 1_000_000
 WORDS_AT_ONCE = 1000
 SEPARATOR = b"<|endoftext|>"
+DIGIT = b"0"
 
 _FIELDS = (("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()),
            ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
@@ -67,33 +68,46 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(model)
         self.separator = self.tokenizer.token_to_id(SEPARATOR.decode())
+        self.digit = self.tokenizer.encode(DIGIT.decode(), add_special_tokens=False).ids[0]
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [text.split() for text in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        fresh = list(set().union(*split) - self.known.keys())
-        for first in range(0, len(fresh), WORDS_AT_ONCE):
-            self._learn(fresh[first:first + WORDS_AT_ONCE])
+            # Words that come up again move over from the older ones; the others go.
+            self.known, self.older = {}, self.known
+        missing = set().union(*split) - self.known.keys()
+        again = missing & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        fresh = missing - again
+        digits = [word for word in fresh if DIGIT in word]
+        self._learn(digits, SEPARATOR, self.separator)
+        self._learn(list(fresh.difference(digits)), b" " + DIGIT + b" ", self.digit)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _learn(self, fresh: list[bytes], between: bytes, token: int) -> None:
+        """Encode words as one text, with a ``token`` between them to tell them apart.
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words as one text, with a special token between them to tell them apart."""
-        text = SEPARATOR.join(words).decode()
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
-                       "<u4")
-        cuts = np.flatnonzero(ids == self.separator)
-        if len(cuts) == len(words) - 1:
-            data, starts = ids.tobytes(), [0, *(4 * (cuts + 1)).tolist()]
-            ends = [*(4 * cuts).tolist(), len(data)]
-            self.known.update((w, data[a:b]) for w, a, b in zip(words, starts, ends))
-        else:  # a word holds the special token itself
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in words],
-                                                     add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(words, found))
+        A lone digit takes less time than a special token, but cannot part words that
+        hold this digit.
+        """
+        for first in range(0, len(fresh), WORDS_AT_ONCE):
+            words = fresh[first:first + WORDS_AT_ONCE]
+            text = between.join(words).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast(
+                [text], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(ids == token)
+            if len(cuts) == len(words) - 1:
+                data, starts = ids.tobytes(), [0, *(4 * (cuts + 1)).tolist()]
+                ends = [*(4 * cuts).tolist(), len(data)]
+                self.known.update((w, data[a:b]) for w, a, b in zip(words, starts, ends))
+            else:  # a word holds the token itself
+                found = self.tokenizer.encode_batch_fast([w.decode() for w in words],
+                                                         add_special_tokens=False)
+                self.known.update((w, np.array(x.ids, "<u4").tobytes())
+                                  for w, x in zip(words, found))
 
 
 @lru_cache(maxsize=1)
