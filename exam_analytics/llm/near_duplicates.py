@@ -4,7 +4,7 @@ Every document becomes the set of its distinct n-grams, ordered from rare to
 common. Two sets as similar as asked share an n-gram among the first few of
 both, so only documents that meet in such a prefix are compared.
 
-1. Count n-grams over all documents in a table of fixed size; the counts only
+1. Count n-grams over all documents in a table of bounded size; the counts only
    set the order, so two n-grams in one slot cost time and never a link.
 2. Write each document's set, its hash and its prefix. Equal sets are one node.
 3. Keep prefix n-grams held by two nodes of comparable length, and drop those
@@ -22,6 +22,7 @@ Texts are compared by 32-bit marks of their n-grams inside a pair, and by
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,9 @@ from .components import connected_components
 from .scratch import free_name, store
 from .words import Words, find_words, mix, slices, window_hashes
 
-RARITY_BITS = 18
+# The table that orders n-grams has sixteen to 32 slots per document, within these bounds.
+LEAST_RARITY_BITS, MOST_RARITY_BITS = 18, 24
+PIECE = 1 << 16
 BLOCK_NODES = 1500
 RANGE_SIZE = 8
 MOST_RANGES = 64
@@ -81,12 +84,12 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     kept = kept.groupBy(F.when(kept.n_shingles > 0, kept.component_id).alias("group"),
                         F.when(kept.n_shingles == 0, kept.row).alias("alone"),
                         ).agg(F.min(F.struct("row", "doc_id", "text_key")).alias("first"))
-    kept = kept.select("first.doc_id", "first.text_key").distinct()
-    key = free_name(docs, "text_key")
-    keyed = docs.withColumn(key, F.xxhash64("text"))
-    same = keyed.doc_id.eqNullSafe(kept.doc_id) & (keyed[key] == kept.text_key)
-    return (keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", key])
-            .select(docs.columns))
+    # Documents are told apart by a hash of id and text, which also finds repeated rows
+    # where the join has put them.
+    key = free_name(docs, "row_key")
+    kept = kept.select(F.xxhash64("first.doc_id", "first.text_key").alias(key)).distinct()
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", F.xxhash64("text")))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def _shingles(found: Words, words: int) -> Iterator[np.ndarray]:
@@ -103,32 +106,59 @@ def _shingles(found: Words, words: int) -> Iterator[np.ndarray]:
 
 
 def _rarity_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """Half-octave counts of all n-grams, in 2**RARITY_BITS slots."""
+    """Half-octave counts of all n-grams, in a table that grows with the documents.
+
+    Each task adds up its own table and sends it in compressed pieces, a byte per
+    slot; what a slot counts beyond that goes along as rows of its own.
+    """
+    bits = min(MOST_RARITY_BITS, max(LEAST_RARITY_BITS, docs.count().bit_length() + 4))
+    size = min(PIECE, 1 << bits)
+
     def count(batches):
-        total = np.zeros(1 << RARITY_BITS, np.int64)
+        total = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             for part in slices(batch):
                 grams = find_words(part.column("text"), lower=True).windows(words)[1]
-                total += np.bincount((grams >> np.uint64(64 - RARITY_BITS)).astype(np.int64),
-                                     minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
-
-    counts = (docs.select("text").mapInArrow(count, "slot bigint, n bigint")
-              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
-    levels = np.zeros(1 << RARITY_BITS, np.uint8)
-    levels[counts.column("slot").to_numpy()] = 2 * np.log2(1 + counts.column("n").to_numpy())
+                np.add.at(total, (grams >> np.uint64(64 - bits)).astype(np.int64), 1)
+        if not total.any():
+            return
+        for first in range(0, len(total), size):
+            piece = total[first:first + size]
+            often = np.flatnonzero(piece > 255)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([first]), pa.array([zlib.compress(piece.clip(max=255).astype(np.uint8), 1)]),
+                pa.array([often.astype(np.int32).tobytes()]),
+                pa.array([(piece[often].astype(np.int64) - 255).tobytes()])], ["first", "counts", "often", "more"])
+
+    def add_up(batches):
+        total = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                piece = total.setdefault(row["first"], np.zeros(size, np.int64))
+                piece += np.frombuffer(zlib.decompress(row["counts"]), np.uint8)
+                piece[np.frombuffer(row["often"], np.int32)] += np.frombuffer(row["more"], np.int64)
+        for first, piece in total.items():
+            level = (2 * np.log2(1 + piece)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([level.tobytes()])],
+                                             ["first", "levels"])
+
+    pieces = docs.select("text").mapInArrow(
+        count, "first bigint, counts binary, often binary, more binary")
+    levels = np.zeros(1 << bits, np.uint8)
+    for row in pieces.repartition("first").mapInArrow(add_up, "first bigint, levels binary").collect():
+        levels[row.first:row.first + size] = np.frombuffer(row.levels, np.uint8)
     return levels
 
 
 def _sets_of(words: int, percent: int, levels):
     def build(batches):
         row = TaskContext.get().partitionId() << 40
+        shift = np.uint64(65 - len(levels.value).bit_length())
         for batch in batches:
             for part in slices(batch):
                 sizes, nodes, prefixes, ranges, marks = [], [], [], [], []
                 for grams in _shingles(find_words(part.column("text"), lower=True), words):
-                    rare = levels.value[grams >> np.uint64(64 - RARITY_BITS)].astype(np.uint64)
+                    rare = levels.value[grams >> shift].astype(np.uint64)
                     tokens = np.unique((rare << np.uint64(56)) | (grams & np.uint64(2**56 - 1)))
                     size = len(tokens)
                     places = np.arange(1, size + 1, dtype=np.uint64)
