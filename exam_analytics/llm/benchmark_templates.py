@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.broadcast import broadcast_if_small
 from .scratch import free_name, store
 from .words import Words, find_words, mix, slices
 
@@ -53,6 +54,8 @@ NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty
     sixty seventy eighty ninety hundred thousand million
     """.split()
+#: So many rows of 8 bytes are sent to all tasks; longer lists are joined by a shuffle.
+MOST_SHARED_LEAKS = 1_000_000
 PUNCTUATION = b".,;:!?\"'()[]{}%$"
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -96,8 +99,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW,
 
 
 def remove_leaking_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
-    leaks = find_leaks(docs, items).select("row").distinct()
+    """The documents that hold no benchmark item, unchanged.
+
+    The list of leaks is stored first; while it is short, it goes to all tasks and
+    the texts stay where they are.
+    """
+    leaks = store(find_leaks(docs, items).select("row").distinct(), "leaks")
+    leaks = broadcast_if_small(leaks, MOST_SHARED_LEAKS)
     row = free_name(docs, "row")
     keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
     return keyed.join(leaks, keyed[row] == leaks.row, "left_anti").select(docs.columns)
