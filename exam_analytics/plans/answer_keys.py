@@ -248,7 +248,8 @@ FROM folhas f LEFT JOIN chaves c USING (co_prova)""")
 
 DISTRACTOR_ANALYSIS_SQL = with_ctes(*_MARKS, select="""
 SELECT m.co_prova, CAST(m.item AS INTEGER) AS item, m.marca, count(*) AS respostas,
-       avg(m.nu_nota) AS media_nota,
+       CAST(sum(CAST(m.nu_nota AS DECIMAL(12, 6))) AS DOUBLE)
+           / nullif(count(m.nu_nota), 0) AS media_nota,
        CASE WHEN m.item <= any_value(c.itens) THEN m.marca = any_value(c.chave)[m.item] END
            AS correta
 FROM (SELECT co_prova, nu_nota, item, marcas[item] AS marca
