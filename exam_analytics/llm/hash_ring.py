@@ -1,13 +1,12 @@
 """Shards from a consistent-hash ring with bounded loads.
 
-Every shard has many places on a ring of hashes, and a key belongs to the first
-place at or after its hash. Loads are bounded tightly: a shard takes its even
-share of the rows and no more, spread over its places by the length of the arc
-before each. Rows beyond a place's share move on clockwise to the next place
-with room, the first to overflow first. So counts differ by one at most, and a
-row leaves its place only where the hashes crowd.
-
-All of it is DataFrame work on one row per place or a few numbers per document.
+Every shard has many places on a ring of hashes, and a key belongs to the shard of
+the first place at or after its hash. Loads are bounded tightly: a shard takes its
+even share of the rows and no more. The rows beyond it move on clockwise from their
+place, past full shards, to the next place whose shard has room. Which rows of a shard
+stay is settled by a hash of their own, so few rows move when a shard is added.
+
+All of it is DataFrame work on a few numbers per document and one row per place.
 """
 
 from __future__ import annotations
@@ -19,9 +18,12 @@ from pyspark.sql.window import Window
 from .scratch import store
 
 RING = 1 << 32
-PLACES_PER_SHARD = 128
+PLACES_PER_SHARD = 512
 SEARCH_CELLS = 1 << 14
-RANK_CELLS = 16
+RANK_CELLS = 1 << 11
+ROWS_PER_PART = 1_000_000
+
+_TAKEN = "array<struct<low:bigint,high:bigint,shard:int,next_slot:bigint>>"
 
 
 def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -36,35 +38,75 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = docs.select("doc_id", (F.octet_length(text) + F.lit(8)).cast("bigint").alias("size"),
                        F.crc32(text).alias("text_crc32"), _spot(F.col("doc_id")).alias("spot"))
-    rows = _find(rows, ring.select("place", F.col("shard").alias("home"), "low", "high"),
-                 "spot", F.lit(RING))
-    # Rows of one id that crowd a place are ranked in cells, not in one task.
-    rows = store(rows.withColumn("cell", F.pmod(
-        F.xxhash64("doc_id", "size", "text_crc32"), F.lit(RANK_CELLS)).cast("int")), "rows")
-    cells = rows.groupBy("place", "cell").agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("place").orderBy("cell")) - F.col("n")
-    places = store(_loads(ring, cells, shards), "places")
-
-    in_cell = Window.partitionBy("place", "cell").orderBy("spot", "doc_id", "text_crc32", "size")
-    ranked = (rows.withColumn("rank", F.row_number().over(in_cell) - 1)
-              .join(F.broadcast(cells.withColumn("before", before)), ["place", "cell"])
-              .join(F.broadcast(places.select("place", "share", "base", "over_before")), "place")
-              .withColumn("rank", F.col("rank") + F.col("before")))
+    rows = _find(rows, ring.withColumnRenamed("shard", "home"), "spot", RING)
+    rows = store(rows.select("doc_id", "size", "text_crc32", "home", "place", F.pmod(F.xxhash64(
+        F.lit("turn"), "doc_id", "size", "text_crc32"), F.lit(RANK_CELLS)).alias("cell")), "rows")
+
+    # Rows are ranked in cells, so that a crowded shard is not the work of one task.
+    cells = store(rows.groupBy("home", "cell").agg(F.count("*").alias("n")), "cells")
+    loads = dict(cells.groupBy("home").agg(F.sum("n")).collect())
+    even, rest = divmod(sum(loads.values()), shards)
+    quotas = [even + (shard < rest) for shard in range(shards)]
+    before = F.sum("n").over(Window.partitionBy("home").orderBy("cell")) - F.col("n")
+    ranked = _numbered(rows, cells.withColumn("before", before), "home", "cell").withColumnRenamed(
+        "number", "slot")
+    stays = F.col("slot") < F.lit(even) + (F.col("home") < rest).cast("int")
+    at_home = ranked.where(stays).withColumn("shard", F.col("home"))
+
+    moved = store(ranked.where(~stays).drop("slot"), "moved")
+    over = moved.groupBy("place").agg(F.count("*").alias("over"))
+    moved = moved.join(F.broadcast(over), "place").withColumn(
+        "part", F.pmod("cell", F.ceil(F.col("over") / ROWS_PER_PART)))
+    parts = moved.groupBy("place", "part").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("place", "part")) - F.col("n")
+    moved = _numbered(moved, parts.withColumn("before", before), "place", "part")
+    places = ring.select("place", "shard").distinct().join(over, "place", "left").na.fill(0)
+    free = [max(0, quota - loads.get(shard, 0)) for shard, quota in enumerate(quotas)]
+    moved = _find(moved, store(_taken(places, quotas, free), "taken"), "number", max(1, sum(free)))
+    moved = moved.withColumn("slot", F.col("next_slot") + F.col("number") - F.col("low"))
     kept = ("doc_id", "size", "text_crc32", "home", "shard", "slot")
-    at_home = ranked.where("rank < share").select(
-        "*", F.col("home").alias("shard"), (F.col("base") + F.col("rank")).alias("slot"))
-    moved = ranked.where("rank >= share").select(
-        "doc_id", "size", "text_crc32", "home",
-        (F.col("over_before") + F.col("rank") - F.col("share")).alias("turn"))
-    room = places.where("free > 0").select(
-        F.col("free_before").alias("low"), (F.col("free_before") + F.col("free")).alias("high"),
-        "shard", (F.col("base") + F.col("n")).alias("next_slot"), "total_free")
-    moved = _find(moved.withColumn("total", F.lit(places.agg(F.max("total_free")).first()[0])),
-                  room, "turn", F.col("total"))
-    moved = moved.withColumn("slot", F.col("next_slot") + F.col("turn") - F.col("low"))
     return at_home.select(*kept).unionByName(moved.select(*kept))
 
 
+def _numbered(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """Add ``number``: the place of a row in its group, after the rows ``before`` the group."""
+    own = Window.partitionBy(*keys).orderBy("doc_id", "text_crc32", "size")
+    return rows.withColumn("own", F.row_number().over(own) - 1).join(
+        F.broadcast(groups.select(*keys, "before")), [*keys]).withColumn(
+        "number", F.col("before") + F.col("own")).drop("own", "before")
+
+
+def _taken(places: DataFrame, quotas: list[int], free: list[int]) -> DataFrame:
+    """Which moved rows each place takes, as ranges of their numbers ``low`` to ``high``.
+
+    One fold goes around the ring twice. It collects the rows that leave each place and
+    hands those that wait longest to the next place whose shard has room.
+    """
+    lap = F.sort_array(F.collect_list(F.struct("place", "shard", "over")))
+    again = F.transform("lap", lambda at: at.withField("over", F.lit(0).cast("bigint")))
+    longs = lambda values: F.array(*(F.lit(v).cast("bigint") for v in values))
+
+    def visit(state: Column, at: Column) -> Column:
+        left = state["left"] + at["over"]
+        room = F.get(state["free"], at["shard"])
+        taken = F.least(left - state["placed"], room)
+        found = F.struct(
+            state["placed"].alias("low"), (state["placed"] + taken).alias("high"),
+            at["shard"].alias("shard"),
+            (F.get(longs(quotas), at["shard"]) - room).alias("next_slot"))
+        return F.struct(
+            left.alias("left"), (state["placed"] + taken).alias("placed"),
+            F.when(taken > 0, F.transform(state["free"], lambda n, shard: F.when(
+                shard == at["shard"], n - taken).otherwise(n))).otherwise(state["free"]).alias("free"),
+            F.when(taken > 0, F.concat(state["found"], F.array(found)))
+            .otherwise(state["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("left"), F.lit(0).cast("bigint").alias("placed"),
+                     longs(free).alias("free"), F.expr(f"cast(array() as {_TAKEN})").alias("found"))
+    return places.agg(lap.alias("lap")).select(F.explode(F.aggregate(
+        F.concat("lap", again), start, visit, lambda state: state["found"]))).select("col.*")
+
+
 def _spot(*keys: Column) -> Column:
     """A place on the ring from the hash of the keys."""
     return F.pmod(F.xxhash64(*keys), F.lit(RING))
@@ -85,50 +127,19 @@ def _ring(spark: SparkSession, shards: int) -> DataFrame:
     return arcs.drop("last").unionByName(wrapped)
 
 
-def _loads(ring: DataFrame, cells: DataFrame, shards: int) -> DataFrame:
-    """Share, load and overflow of every place, in the order in which overflow passes them."""
-    arcs = ring.groupBy("place", "shard").agg(F.sum(F.col("high") - F.col("low")).alias("arc"))
-    loads = cells.groupBy("place").agg(F.sum("n").alias("n"))
-    places = arcs.join(loads, "place", "left").na.fill(0, ["n"])
-    everything, shard = Window.partitionBy(), Window.partitionBy("shard")
-    total = F.sum("n").over(everything)
-    quota = F.floor(total / shards) + (F.col("shard") < total % shards).cast("int")
-    upto = F.sum("arc").over(shard.orderBy("place")) / F.sum("arc").over(shard)
-    places = places.withColumn("quota", quota).withColumn("end", F.when(
-        F.col("place") == F.max("place").over(shard), F.col("quota"))
-        .otherwise(F.floor(F.col("quota") * upto)))
-    places = places.withColumn("base", F.lag("end", 1, 0).over(shard.orderBy("place")))
-    places = places.withColumn("share", F.col("end") - F.col("base")).select(
-        "*", F.greatest(F.col("n") - F.col("share"), F.lit(0)).alias("over"),
-        F.greatest(F.col("share") - F.col("n"), F.lit(0)).alias("free"))
-
-    # Overflow never passes the place where the sum of overflow less room is least.
-    carried = F.sum(F.col("over") - F.col("free")).over(Window.orderBy("place"))
-    places = places.withColumn("carried", carried).withColumn(
-        "start", F.min(F.struct("carried", "place")).over(everything)["place"])
-    turn = Window.orderBy(F.col("place") <= F.col("start"), "place")
-    return places.select(
-        "place", "shard", "n", "share", "base", "free",
-        (F.sum("over").over(turn) - F.col("over")).alias("over_before"),
-        (F.sum("free").over(turn) - F.col("free")).alias("free_before"),
-        F.sum("free").over(everything).alias("total_free"))
-
-
-def _find(rows: DataFrame, ranges: DataFrame, key: str, end: Column) -> DataFrame:
+def _find(rows: DataFrame, ranges: DataFrame, key: str, end: int) -> DataFrame:
     """Join each row to the range ``low <= key < high`` that holds it, by way of equal cells.
 
-    ``ranges`` has one row per place or two; with its cells it is small enough to
-    broadcast whatever the number of documents.
+    Keys are below ``end``. ``ranges`` has a few rows per place; with its cells it is
+    small enough to broadcast whatever the number of documents.
     """
-    def cell(value: Column, top: Column) -> Column:
-        return F.floor(value * F.lit(SEARCH_CELLS) / top).cast("int")
-
-    top = end if key == "spot" else F.col("total_free")
-    cells = ranges.where("low < high").withColumn("part", F.explode(F.sequence(
-        cell(F.col("low"), top), cell(F.col("high") - 1, top))))
-    return rows.withColumn("part", cell(F.col(key), end)).join(
-        F.broadcast(cells), "part").where(F.col(key).between(F.col("low"), F.col("high") - 1)
-                                          ).drop("part")
+    def cell(value: Column) -> Column:
+        return F.floor(value * F.lit(SEARCH_CELLS / end)).cast("int")
+
+    cells = ranges.where("low < high").withColumn("span", F.explode(F.sequence(
+        cell(F.col("low")), cell(F.col("high") - 1))))
+    return rows.withColumn("span", cell(F.col(key))).join(F.broadcast(cells), "span").where(
+        F.col(key).between(F.col("low"), F.col("high") - 1)).drop("span")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
