@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .words import slices
 
 #: In the order in which spans with the same start are listed.
-KINDS = ("email", "ip", "card", "phone", "url", "account", "joined_card")
+KINDS = ("email", "ip", "card", "phone", "url", "account", "joined_card", "iban")
 
 SCHEMES = ("http://", "https://", "ftp://")
 CUES = ("account", "api_key", "apikey", "iban", "passport", "password", "secret", "ssn", "token")
@@ -32,7 +32,11 @@ _ADDRESS = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"[A-Za-z0-9][^\s<>\"'`{}|\\^]*")
-_VALUE = re.compile(r"(?: (?:no|nr|number))?\.?[ ]?[:=#]?[ ]?[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})")
+_VALUE = re.compile(r"(?i:[ _-](?:no|nr|number|code)\b)?\.?(?i:[ ](?:is|was)\b)?[ ]?[:=#]?[ ]?[\"']?"
+                    r"([A-Za-z0-9][A-Za-z0-9_-]{5,})")
+# Written in one piece or in groups of four.
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+                   r"(?![A-Za-z0-9])")
 
 Span = tuple[str, int, int]
 
@@ -42,9 +46,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Positions count characters. Kinds are ``email``, ``ip``, ``card`` (14 to 19
     digits with a valid check digit), ``phone`` (with a leading plus), ``url``,
-    ``account`` (a value with a digit after a word such as "token" or "iban") and
-    ``joined_card`` (a card that only a space or hyphen parts from other digits). Spans are ordered by start, then kind; those of one kind never
-    overlap. A null or empty text has none. An older column ``spans`` is replaced.
+    ``account`` (a value with a digit after words such as "token" or "account no."),
+    ``joined_card`` (a card that only a space or hyphen parts from other digits) and
+    ``iban`` (with valid check digits, in one piece or in groups of four). Spans are
+    ordered by start, then kind; those of one kind never overlap. A null or empty text
+    has none. An older column ``spans`` is replaced.
     """
     docs = docs.drop("spans")
     schema = docs.schema.simpleString()[7:-1]
@@ -112,6 +118,23 @@ def _number(text: str, at: int, after: int, ends: dict[str, int]) -> Iterator[Sp
                 yield from _joined_cards(text, at, card.end())
 
 
+    if at >= max(2, ends["iban"]) and "A" <= text[at - 1] <= "Z":
+        yield from _bank_account(text, at - 2, ends)
+
+
+def _bank_account(text: str, start: int, ends: dict[str, int]) -> Iterator[Span]:
+    """The bank account number at ``start``, without groups after it that break its check digits."""
+    found = not text[start - 1:start].isalnum() and _IBAN.match(text, start)
+    end = found.end() if found else start
+    while end - start >= 15:
+        number = text[start:end].replace(" ", "")
+        if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+            ends["iban"] = end
+            yield "iban", start, end
+            return
+        end = text.rfind(" ", start, end)
+
+
 def _joined_cards(text: str, start: int, end: int) -> list[Span]:
     """Card numbers made of whole groups of a run of digits, so that they cover the most digits."""
     groups = [group.span() for group in _DIGITS.finditer(text, start, end)]
@@ -161,7 +184,8 @@ def _account(text: str, at: int, after: int, ends: dict[str, int]) -> Iterator[S
     value = _VALUE.match(text, after)
     if value and value.start(1) > after and any(c.isdigit() for c in value[1]):
         ends["account"] = value.end(1)
-        yield "account", value.start(1), value.end(1)
+        known = list(_bank_account(text, value.start(1), ends))
+        yield from known or [("account", value.start(1), value.end(1))]
 
 
 _PARSERS = {"email": _email, "number": _number, "phone": _phone, "url": _url, "account": _account}

@@ -71,3 +71,21 @@ def test_cards_beside_other_digits():
     assert redacted("4111111111111111 5500000000000004") == "[JOINED_CARD] [JOINED_CARD]"
     assert redacted(f"17 {visa} 2024") == "17 [JOINED_CARD] 2024"
     assert redacted(visa) == "[CARD]" and redacted("4111 1111 1111 1112 5") == "4111 1111 1111 1112 5"
+
+
+def test_printed_account_numbers_and_secrets():
+    # Published sample numbers and made-up secrets.
+    for text, expected in {
+        "Account No. 12345678.": "Account No. [ACCOUNT].",
+        "my account number is 12345678": "my account number is [ACCOUNT]",
+        "password is hunter2x9, ok": "password is [ACCOUNT], ok",
+        "pay DE02 1203 0000 0000 2020 51 now": "pay [IBAN] now",
+        "IBAN: GB29 NWBK 6016 1331 9268 19": "IBAN: [IBAN]",
+        "AT61 1904 3002 3457 3201 BIC": "[IBAN] BIC",
+        "FR1420041010050500013M02606": "[IBAN]",
+        "the account is island2000 wide": "the account is [ACCOUNT] wide",
+        "DE03120300000000202051 has a wrong check digit": None,
+        "XDE02120300000000202051 is a longer code": None,
+        "the account was closed in 2019": None,
+    }.items():
+        assert redacted(text) == (expected or text)
