@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 
@@ -29,6 +31,9 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.DOTALL)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
+#: Depths at which each tag is open, so that deep pages take no longer per element.
+Depths = dict[str, list[int]]
+
 
 @dataclass
 class Node:
@@ -55,6 +60,7 @@ def parse(html: str) -> tuple[list[Node], list[Block]]:
     space inside a block becomes one space; blocks without text are left out.
     """
     nodes, blocks, stack = [Node("html", (), -1)], [], [0]
+    depths: Depths = defaultdict(list)
     line: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -79,33 +85,36 @@ def parse(html: str) -> tuple[list[Node], list[Block]]:
         end_block()
         linked, in_link = 0, False
         if closing:
-            _close(nodes, stack, tag)
+            if depth := _nearest(depths, (tag,)):
+                _leave(nodes, stack, depths, depth)
         elif tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID and tag not in ("html", "head"):
-            _open(nodes, stack, tag, found[3])
+            _open(nodes, stack, depths, tag, found[3])
     line.append(html[at:])
     end_block()
     return nodes, blocks
 
 
-def _open(nodes: list[Node], stack: list[int], tag: str, attributes: str) -> None:
+def _open(nodes: list[Node], stack: list[int], depths: Depths, tag: str, attributes: str) -> None:
     closed, within = CLOSES.get(tag, ({"p"}, SCOPES))
-    for depth in range(len(stack) - 1, 0, -1):
-        open_tag = nodes[stack[depth]].tag
-        if open_tag in closed:
-            del stack[depth:]
-        if open_tag in closed or open_tag in within:
-            break
+    if (depth := _nearest(depths, closed)) > _nearest(depths, within):
+        _leave(nodes, stack, depths, depth)
     names = " ".join(_NAMED.findall(attributes)) if attributes else ""
     words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
     nodes.append(Node(tag, tuple(dict.fromkeys(words)), stack[-1]))
+    depths[tag].append(len(stack))
     stack.append(len(nodes) - 1)
 
 
-def _close(nodes: list[Node], stack: list[int], tag: str) -> None:
-    for depth in range(len(stack) - 1, 0, -1):
-        if nodes[stack[depth]].tag == tag:
-            del stack[depth:]
-            return
+def _nearest(depths: Depths, tags: Iterable[str]) -> int:
+    """Depth of the innermost open element with one of the tags, 0 if there is none."""
+    return max((depths[tag][-1] for tag in tags if depths.get(tag)), default=0)
+
+
+def _leave(nodes: list[Node], stack: list[int], depths: Depths, depth: int) -> None:
+    """Close the element at ``depth`` and all inside it."""
+    for node in stack[depth:]:
+        depths[nodes[node].tag].pop()
+    del stack[depth:]

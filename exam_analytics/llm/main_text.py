@@ -138,8 +138,8 @@ def main_text(html: str, model: PageModel) -> str:
 def extract_main_text(pages: DataFrame, model: PageModel | None = None) -> DataFrame:
     """Add ``text``, the main text of ``html``, and ``n_chars``, its length in characters.
 
-    A null or empty page, or one without an article, has an empty text. Older
-    columns with these names are replaced.
+    A null or empty page, or one without an article, has an empty text. Repeated
+    rows all stay. Older columns with these names are replaced.
     """
     pages = pages.drop("text", "n_chars")
     schema = pages.schema.simpleString()[7:-1]

@@ -1,7 +1,11 @@
+from itertools import product
+
+import numpy as np
 import pytest
 
 from exam_analytics.llm.html_tree import parse
-from exam_analytics.llm.main_text import default_model, extract_main_text, main_text
+from exam_analytics.llm.main_text import (block_features, default_model, extract_main_text, main_text,
+                                          node_features)
 from exam_analytics.llm.page_examples import example_pages
 
 
@@ -43,3 +47,34 @@ def test_pages_without_article(spark, html):
     pages = spark.createDataFrame([(1, html, "old")], "page_id int, html string, text string")
     row = extract_main_text(pages).first()
     assert row.n_chars == len(row.text) and (row.text == "" or html.startswith("<<"))
+
+
+def test_marginals_equal_a_sum_over_all_states():
+    model = default_model()
+    nodes, blocks = parse("<div class=menu>a<a>b</a><p>Bees make honey.</p></div><p>ends</p>")
+    total, content = 0.0, np.zeros(len(blocks))
+    for states in product(range(3), repeat=len(nodes) + len(blocks)):
+        weight = model.root[states[0]]
+        for node, state in zip(nodes, states):
+            weight *= model.evidence(node_features(node))[state]
+            if node.parent >= 0:
+                weight *= model.edges[states[node.parent], state]
+        for block, state in zip(blocks, states[len(nodes):]):
+            weight *= model.evidence(block_features(block))[state]
+            weight *= model.leaves[states[block.node], state]
+        total += weight
+        content += weight * (np.array(states[len(nodes):]) == 1)
+    assert len(blocks) == 3
+    assert np.allclose(model.content(nodes, blocks), content / total)
+
+
+def test_deep_pages_with_stray_end_tags():
+    nodes, found = parse("<x-a>" * 30_000 + "deep" + "</x-b>" * 30_000 + "</x-a>" * 30_000 + "end")
+    assert len(nodes) == 30_001 and [(b.text, b.node) for b in found] == [
+        ("deep", 30_000), ("end", 0)]
+
+
+def test_empty_table_and_repeated_rows(spark):
+    pages = spark.createDataFrame([(1, "<p>x")] * 2, "page_id int, html string")
+    assert extract_main_text(pages).count() == 2
+    assert extract_main_text(pages.limit(0)).count() == 0
