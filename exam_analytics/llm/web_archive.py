@@ -11,10 +11,11 @@ A payload that several pages share is stored once; the other pages revisit it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -147,24 +148,23 @@ def _records_of(date: str):
 
 
 def archive_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record of a gzip archive."""
-    content, rest = [], archive
-    while rest:
-        member = zlib.decompressobj(31)
-        content.append(member.decompress(rest))
-        rest = member.unused_data
-    data, at = b"".join(content), 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:end].decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError("a record does not begin where the one before it ends")
-        fields = {name.lower(): value.strip() for name, _, value in
-                  (line.partition(":") for line in lines)}
-        start = end + 4
-        at = start + int(fields["content-length"])
-        yield fields, data[start:at]
-        at += 4
+    """Header fields (names in lower case) and block of each record of a gzip archive.
+
+    Records are unpacked one at a time; the whole archive is held only as it is stored.
+    """
+    with gzip.open(io.BytesIO(archive)) as data:
+        while version := data.readline():
+            if not version.startswith(b"WARC/"):
+                raise ValueError("a record does not begin where the one before it ends")
+            fields = {}
+            while line := data.readline().strip():
+                name, _, value = line.decode().partition(":")
+                fields[name.lower()] = value.strip()
+            length = int(fields["content-length"])
+            block = data.read(length)
+            if len(block) < length or data.read(4) != b"\r\n\r\n":
+                raise ValueError("a record does not end where its length says")
+            yield fields, block
 
 
 def _number(value: str | None) -> int | None:

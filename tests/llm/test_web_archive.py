@@ -1,9 +1,10 @@
+import gzip
 import random
 
 import pytest
 
 from exam_analytics.llm import web_archive
-from exam_analytics.llm.web_archive import (chunked, page_records, payload_digest, read_archives,
+from exam_analytics.llm.web_archive import (archive_records, chunked, page_records, payload_digest, read_archives,
                                             unchunked, write_archives)
 
 
@@ -54,3 +55,14 @@ def test_empty_table(spark, tmp_path):
 def test_long_pages_are_cut_into_segments():
     records = list(page_records(1, "http://example.com/", b"a" * 20_000, None, web_archive.DATE))
     assert [b"WARC-Type: continuation" in r for r in records] == [False, True, True]
+
+
+def test_archives_of_several_gzip_members():
+    # Invented records, each packed on its own as crawlers do.
+    records = [b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+               % (len(block), block) for block in (b"", b"a\r\n\r\nb", b"c" * 100_000)]
+    packed = b"".join(map(gzip.compress, records))
+    assert [len(block) for _, block in archive_records(packed)] == [0, 6, 100_000]
+    for broken in (records[1][:-4], records[1][:-6], records[1] + b"more"):
+        with pytest.raises(ValueError):
+            list(archive_records(gzip.compress(broken)))
