@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime broadcast
 # of small join sides, partition coalescing and skew-join splitting), UTC
-# timestamps and ANSI casts that fail on bad input.
+# timestamps, ANSI casts that fail on bad input, and stream state kept on disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 _STORE_FOLDER = "exam_analytics"

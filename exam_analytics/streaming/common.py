@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def file_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
+#: Micro-batches end with the file that reaches this size.
+BATCH_BYTES = 16 << 30
+
+
+def file_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``data_dir`` with an explicit schema.
 
     The table may be a file, a folder of part files, or both, with later files
-    beside it. New files are picked up oldest first, ``files_per_batch`` per
+    beside it. New files are picked up oldest first, about ``BATCH_BYTES`` per
     micro-batch.
     """
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(f"{data_dir.rstrip('/')}/{table}*.parquet"))
 
 
@@ -28,8 +31,11 @@ def epoch_batch(epoch_id: int) -> str:
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                         checkpoint: str) -> None:
-    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
-    query = (stream.writeStream.foreachBatch(handler)
+    """Process everything available now, then stop; progress is kept in ``checkpoint``.
+
+    Of aggregated streams the handler gets the rows that the micro-batch changed.
+    """
+    query = (stream.writeStream.outputMode("update").foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

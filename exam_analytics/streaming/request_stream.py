@@ -1,11 +1,10 @@
 """The request log read as a stream: answers and hourly counts.
 
-Requests are answered exactly once per id, by their earliest receipt. Each
-micro-batch keeps the earliest row per id, drops ids answered by earlier
-batches (the committed answers are the job's state), answers the rest with
-joins to a fixed per-registration table, and appends them as the epoch's
-batch. The per-registration table and the statistics snapshot are built
-before the stream starts and stay fixed.
+Requests are answered exactly once per id, by their earliest receipt. Spark's state
+store remembers the ids, so a micro-batch costs the same however long the stream has
+run. Each one answers its new ids with joins to a fixed per-registration table and
+appends them as the epoch's batch. The per-registration table and the statistics
+snapshot are built before the stream starts and stay fixed.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from exam_analytics.functions.times import utc_hour
 from exam_analytics.plans.inputs import job_root, loaded_rows
 from exam_analytics.plans.requests import (COMPARAR, NOTA, PERFIL, compare_scores,
-                                           dedup_requests, registration_scores)
+                                           registration_scores)
 from exam_analytics.plans.sql import DEDUP_SQL
 from exam_analytics.plans.statistics import stored_statistics
 from exam_analytics.schemas import REQUESTS
@@ -65,53 +64,58 @@ def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
                            result.cast("double").alias("resultado")).unionByName(compare)
 
 
-def first_receipts(batch: DataFrame, log: AppendLog, seen_table: str, batch_id: str) -> DataFrame:
-    """The batch's requests by earliest receipt, minus ids seen in earlier batches."""
-    fresh = dedup_requests(batch)
-    seen = log.read(seen_table, exclude=(batch_id,))
-    if seen is not None:
-        fresh = fresh.join(seen.select("id_solicitacao"), "id_solicitacao", "left_anti")
-    return fresh
+def first_receipts(requests: DataFrame) -> DataFrame:
+    """The requests of a stream, each id only in the first micro-batch that holds it.
+
+    All rows of a micro-batch see the same current time. An id is new where the first
+    and the last time at which it arrived are the same.
+    """
+    arrived = requests.withColumn("_batch", F.current_timestamp())
+    first = F.min_by(F.struct("tp_solicitacao", "nu_inscricao_a", "nu_inscricao_b",
+                              "ts_solicitacao"), "ts_recebimento")
+    seen = arrived.groupBy("id_solicitacao").agg(
+        first.alias("_r"), F.min("ts_recebimento").alias("primeiro_recebimento"),
+        F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+    return seen.where("_first = _last").select("id_solicitacao", "_r.*", "primeiro_recebimento")
 
 
 def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the request log read as a stream, each request id exactly once."""
-    root = job_root(spark, data_dir, "request_answers")
+    root = job_root(spark, data_dir, "answered_requests")
     log = AppendLog(spark, f"{root}/log")
     scores = answer_table(spark, data_dir)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch_id = epoch_batch(epoch_id)
-        fresh = first_receipts(batch, log, "respostas", batch_id)
-        log.append({"respostas": answer_requests(fresh, scores)}, batch=batch_id)
+        # Written first: answers read the new requests twice, the state store only once.
+        log.stage(batch_id, {"pedidos": batch})
+        answers = answer_requests(log.staged(batch_id, "pedidos"), scores)
+        log.append({"respostas": answers}, batch=batch_id)
 
-    run_until_caught_up(file_stream(spark, data_dir, REQUEST_TABLE, REQUESTS), handle,
-                        f"{root}/checkpoint")
+    requests = file_stream(spark, data_dir, REQUEST_TABLE, REQUESTS)
+    run_until_caught_up(first_receipts(requests), handle, f"{root}/checkpoint")
     return log.read("respostas")
 
 
 def stream_request_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly request counts per type from the streamed log, late requests apart.
 
-    Each micro-batch appends its partial counts per (hour, type) together
-    with the ids it counted; the result sums the committed partial counts.
+    Each micro-batch appends its partial counts per (hour, type); the result sums
+    the committed partial counts.
     """
-    root = job_root(spark, data_dir, "request_counts")
+    root = job_root(spark, data_dir, "requests_by_hour")
     log = AppendLog(spark, f"{root}/log")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = epoch_batch(epoch_id)
-        fresh = first_receipts(batch, log, "contados", batch_id)
         late = (F.unix_micros("primeiro_recebimento") - F.unix_micros("ts_solicitacao")
                 > F.lit(LATE_AFTER_SECONDS * 1_000_000))
-        counts = (fresh.groupBy(utc_hour("ts_solicitacao").alias("janela_inicio"),
+        counts = (batch.groupBy(utc_hour("ts_solicitacao").alias("janela_inicio"),
                                 "tp_solicitacao")
                   .agg(F.count_if(~late).alias("pedidos"), F.count_if(late).alias("atrasados")))
-        log.append({"contagens": counts, "contados": fresh.select("id_solicitacao")},
-                   batch=batch_id)
+        log.append({"contagens": counts}, batch=epoch_batch(epoch_id))
 
-    run_until_caught_up(file_stream(spark, data_dir, REQUEST_TABLE, REQUESTS), handle,
-                        f"{root}/checkpoint")
+    requests = file_stream(spark, data_dir, REQUEST_TABLE, REQUESTS)
+    run_until_caught_up(first_receipts(requests), handle, f"{root}/checkpoint")
     return (log.read("contagens").groupBy("janela_inicio", "tp_solicitacao")
             .agg(F.sum("pedidos").alias("pedidos"), F.sum("atrasados").alias("atrasados")))
 

@@ -1,6 +1,6 @@
 """Staging files loaded as they arrive, ending with the batch load's model.
 
-Every micro-batch (one staging file by default) is deduplicated and
+Every micro-batch is deduplicated and
 classified like the batch load. Its distinct rows are kept in the stream's
 append log; rows passing the row-level rules whose (registration, year)
 holds one version so far are appended to ``participante`` and

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from exam_analytics import schemas
 from exam_analytics.plans import stored_model as SM
-from exam_analytics.streaming import request_stream, staging_stream
+from exam_analytics.streaming import common, request_stream, staging_stream
 from tests import golden
 
 ARROW = {T.IntegerType(): pa.int32(), T.LongType(): pa.int64(), T.DoubleType(): pa.float64(),
@@ -29,7 +29,8 @@ def _write(path: str, rows: list[dict], struct: T.StructType, when: float) -> No
     os.utime(path, (when, when))
 
 
-def test_staging_stream_matches_batch_load(spark):
+def test_staging_stream_matches_batch_load(spark, monkeypatch):
+    monkeypatch.setattr(common, "BATCH_BYTES", 1)
     rows = golden.staging_rows()
     conflict = dict(rows[1], nu_nota_cn=601.0)          # arrives after its first version
     bad = dict(rows[3], nu_inscricao="abc")              # made-up unparsable registration
@@ -74,3 +75,25 @@ def test_request_stream_answers_each_id_once(spark):
     counts = sorted(tuple(r)[1:] for r in
                     request_stream.stream_request_counts_hourly(spark, data).collect())
     assert counts == [("COMPARAR", 0, 1), ("NOTA", 1, 0), ("PERFIL", 0, 1)]
+
+
+def test_restarted_request_streams_neither_lose_nor_repeat(spark, monkeypatch):
+    """Made-up requests in six files, delivered up to four times, with stops in between."""
+    monkeypatch.setattr(common, "BATCH_BYTES", 1)
+    data = golden.write_tables(spark, tempfile.mkdtemp(prefix="restarts-"))
+    hour = dt.datetime(2024, 2, 1, 12, 0, tzinfo=dt.timezone.utc)
+    now = time.time()
+    for part in range(6):
+        received = hour + dt.timedelta(minutes=25 * part)
+        rows = [dict(id_solicitacao=i, tp_solicitacao="NOTA", nu_inscricao_a=1 + i % 3,
+                     nu_inscricao_b=None, ts_solicitacao=hour, ts_recebimento=received + again)
+                for i in range(10 * part, 10 * part + 40)
+                for again in (dt.timedelta(minutes=5), dt.timedelta())]
+        _write(os.path.join(data, f"solicitacao_{part}.parquet"), rows, schemas.REQUESTS,
+               now - 100 + part)
+        if part % 2:
+            answers = request_stream.stream_request_answers(spark, data).collect()
+            assert sorted(r.id_solicitacao for r in answers) == list(range(10 * part + 40))
+            counts = request_stream.stream_request_counts_hourly(spark, data).collect()
+            late = 10 * max(0, part - 2)
+            assert [tuple(r)[1:] for r in counts] == [("NOTA", 10 * part + 40 - late, late)]
