@@ -8,8 +8,10 @@ toxic passage stands out as a segment with a high sum.
 
 One linear pass finds all maximal segments of a text. The best segment of
 ordinary text grows with the logarithm of its length and follows an extreme-value
-distribution; measured against it, segments of short and long texts compare. A
-logistic curve turns that measure into a probability.
+distribution. It gives each segment its surprise: how unlikely ordinary text of that
+length is to hold one as high. The surprises of all significant segments add up, so
+several passages count for more than one; a text without any has its highest alone. A
+logistic curve turns the sum into a probability.
 
 The tables of the model have a fixed size. Two thirds of the labelled documents
 give the word counts that the curve is fitted with on the rest; after that all of
@@ -34,6 +36,9 @@ SIGNIFICANT = 6.0
 LEAST_EVIDENCE = 1.5
 STEP_COST = 0.25
 NO_SEGMENT = -6.0
+LARGEST = 1e6
+PASSAGE_CHANCE = 0.001
+SIGNIFICANT_PASSAGE = -np.log(PASSAGE_CHANCE)
 BEGINNINGS = (4, 5, 6, 7, 8, 9)
 PUNCTUATION = b".,;:!?\"'()[]{}*#$%&|<>-_"
 
@@ -43,7 +48,7 @@ _PASSAGES = "passages array<struct<start:int,end:int,score:double>>"
 
 @dataclass
 class ToxicityModel:
-    """Word evidence by slot, and the curve from the best segment to a probability."""
+    """Word evidence by slot, and the curve from the surprise of a text to a probability."""
 
     weights: np.ndarray
     centre: float
@@ -51,16 +56,22 @@ class ToxicityModel:
     slope: float
     offset: float
 
-    def surprise(self, best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        """Best segment scores in units of the extreme-value distribution of ordinary text."""
-        return (above_length(best, n_words) - self.centre) / self.spread
+    def probability(self, surprise: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * surprise + self.offset, -30, 30)))
 
-    def probability(self, best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(
-            self.slope * self.surprise(best, n_words) + self.offset, -30, 30)))
 
+def surprises(scores: np.ndarray, n_words: int, centre: float, spread: float) -> np.ndarray:
+    """Minus the logarithm of the chance that ordinary text holds a segment as high."""
+    height = (above_length(scores, n_words) - centre) / spread
+    return -np.log(-np.expm1(-np.exp(-np.clip(height, -5, 600))))
 
-def above_length(best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+
+def total_surprise(surprise: np.ndarray) -> float:
+    """The sum over significant segments, or the highest surprise if none is significant."""
+    return max(surprise.max(initial=0), surprise[surprise > SIGNIFICANT_PASSAGE].sum())
+
+
+def above_length(best: np.ndarray, n_words: int) -> np.ndarray:
     """The best segment less what it gains from length; a text without any is the lowest."""
     return np.where(best > 0, np.maximum(best - np.log(1 + n_words), NO_SEGMENT), NO_SEGMENT)
 
@@ -78,19 +89,28 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     if not documents.sum(axis=1).all():
         return ToxicityModel(np.full(SLOTS, -STEP_COST, np.float32), 0.0, 1.0, 1.0, -10.0)
     weights = _log_odds(counts[0], documents[0])
-    best = rows.where("later").mapInArrow(_best_of(weights), "toxic int, level int, n bigint")
-    best = best.groupBy("toxic", "level").agg(F.sum("n").alias("n")).toPandas()
+    later = rows.where("later")
+
+    def levels(measure):
+        found = later.mapInArrow(_levels(weights, measure), "toxic int, level int, n bigint")
+        found = found.groupBy("toxic", "level").agg(F.sum("n").alias("n")).toPandas()
+        return found.toxic.to_numpy(), found.level.to_numpy() / 10, found.n.to_numpy(float)
+
+    centre, spread = _fit_extremes(*levels(
+        lambda scores, n_words: above_length(scores.max(initial=0), n_words)))
+    curve = _fit_curve(*levels(
+        lambda scores, n_words: min(LARGEST, total_surprise(
+            surprises(scores, n_words, centre, spread)))))
     return ToxicityModel(_log_odds(counts.sum(axis=0), documents.sum(axis=0)),
-                         *_fit_curve(best.toxic.to_numpy(), best.level.to_numpy() / 10,
-                                     best.n.to_numpy(float)))
+                         centre, spread, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that ``text`` is toxic, and its toxic ``passages``.
 
-    A passage has a start and an end (in words) and its sum of evidence; those
-    listed alone make a document more likely toxic than not. A null or blank
-    text has none and scores as the least toxic text does.
+    A passage has a start and an end (in words) and its sum of evidence; each
+    one listed is as high as ``PASSAGE_CHANCE`` of ordinary texts of that length hold. A
+    null or blank text has none and scores as the least toxic text does.
     """
     docs = docs.drop("score", "passages")
     schema = docs.schema.simpleString()[7:-1]
@@ -200,29 +220,35 @@ def _segments(words: Words, weights: np.ndarray):
         yield [(edges[a], edges[b], score) for a, b, score in maximal_segments(sums)]
 
 
-def _best_of(weights: np.ndarray):
-    def best(batches):
+def _levels(weights: np.ndarray, measure):
+    """Label and tenths of a measure of the segments and length of each text."""
+    def level(batches):
         for batch in batches:
             for part in slices(batch):
                 words = find_words(part.column("text"), lower=True, trim=PUNCTUATION)
-                top = np.array([max((s[2] for s in found), default=0.0)
-                                for found in _segments(words, weights)])
-                level = np.round(10 * above_length(top, np.diff(words.bounds))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("toxic"), pa.array(level), pa.array(np.ones(len(level), int))],
-                    ["toxic", "level", "n"])
-    return best
+                found = [measure(np.array([s[2] for s in segments]), n_words) for segments, n_words
+                         in zip(_segments(words, weights), np.diff(words.bounds))]
+                yield pa.RecordBatch.from_arrays([
+                    part.column("toxic"), pa.array(np.round(10 * np.array(found)).astype(np.int32)),
+                    pa.array(np.ones(len(found), int))], ["toxic", "level", "n"])
+    return level
 
 
-def _fit_curve(toxic: np.ndarray, level: np.ndarray, n: np.ndarray):
-    """Extreme-value centre and spread of ordinary documents, and the logistic curve."""
+def _fit_extremes(toxic: np.ndarray, level: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Centre and spread of the extreme-value distribution of ordinary documents."""
     plain = np.where(toxic == 0, n, 0)
-    if not plain.sum() or plain.sum() == n.sum():
-        return 0.0, 1.0, 1.0, -3.0
+    if not plain.sum():
+        return 0.0, 1.0
     mean = (plain * level).sum() / plain.sum()
-    spread = max(0.1, np.sqrt((plain * (level - mean) ** 2).sum() / plain.sum() * 6) / np.pi)
-    centre = mean - _EULER * spread
-    x = np.stack([(level - centre) / spread, np.ones(len(level))])
+    spread = max(0.5, np.sqrt((plain * (level - mean) ** 2).sum() / plain.sum() * 6) / np.pi)
+    return float(mean - _EULER * spread), float(spread)
+
+
+def _fit_curve(toxic: np.ndarray, level: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve."""
+    if len(set(toxic)) < 2:
+        return 1.0, -3.0
+    x = np.stack([level, np.ones(len(level))])
     curve = np.zeros(2)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(curve @ x, -30, 30)))
@@ -230,7 +256,7 @@ def _fit_curve(toxic: np.ndarray, level: np.ndarray, n: np.ndarray):
         bend = (x * (n * chance * (1 - chance))) @ x.T + 0.01 * np.eye(2)
         step = np.linalg.solve(bend, slope)
         curve += step * min(1, 2 / np.abs(step).max())
-    return float(centre), float(spread), max(0.05, float(curve[0])), float(curve[1])
+    return max(0.05, float(curve[0])), float(curve[1])
 
 
 def _score_with(shared):
@@ -239,15 +265,15 @@ def _score_with(shared):
         for batch in batches:
             for part in slices(batch):
                 words = find_words(part.column("text"), lower=True, trim=PUNCTUATION)
-                n_words = np.diff(words.bounds)
-                top, passages = np.zeros(len(n_words)), []
-                for i, found in enumerate(_segments(words, model.weights)):
-                    top[i] = max((s[2] for s in found), default=0.0)
-                    likely = model.probability(np.array([s[2] for s in found]), n_words[i])
-                    passages.append([{"start": a, "end": b, "score": s} for (a, b, s), p
-                                     in zip(found, likely) if p >= 0.5])
+                total, passages = [], []
+                for found, n_words in zip(_segments(words, model.weights), np.diff(words.bounds)):
+                    surprise = surprises(np.array([s[2] for s in found]), n_words,
+                                         model.centre, model.spread)
+                    total.append(total_surprise(surprise))
+                    passages.append([{"start": a, "end": b, "score": s} for (a, b, s), high
+                                     in zip(found, surprise > SIGNIFICANT_PASSAGE) if high])
                 yield pa.RecordBatch.from_arrays([
-                    *part.columns, pa.array(model.probability(top, n_words)),
+                    *part.columns, pa.array(model.probability(np.array(total))),
                     pa.array(passages, pa.list_(pa.struct([
                         ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))),
                 ], [*part.schema.names, "score", "passages"])

@@ -1,10 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from exam_analytics.llm.toxic_passages import (fit_toxicity, maximal_segments, score_toxicity,
-                                               training_sample)
+from exam_analytics.llm.toxic_passages import (SLOTS, ToxicityModel, fit_toxicity,
+                                               maximal_segments, score_toxicity, training_sample,
+                                               word_slots)
+from exam_analytics.llm.words import find_words
 
 from .corpus import documents, odd_rows, prose
 
@@ -34,6 +37,26 @@ def test_segments_equal_repeated_search():
         assert [g[2] for g in got] == pytest.approx([w[2] for w in want])
 
 
+def test_score_equals_the_summed_surprise_of_its_passages(spark):
+    evidence = {INSULTS[0]: 3.0, INSULTS[1]: 5.5}
+    weights = np.full(SLOTS, -0.25, np.float32)
+    for word, value in evidence.items():
+        weights[word_slots(find_words(pa.array([word])))[0, 0]] = value
+    model = ToxicityModel(weights, centre=-1.0, spread=0.8, slope=0.9, offset=-4.0)
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices(["we", "go", "on", *evidence], [9, 9, 9, 1, 1], k=40)))
+            for i in range(60)] + [(60, "we go on"), (61, None)]
+    for r in score_toxicity(documents(spark, rows), model).collect():
+        words = (r.text or "").split()
+        values = [-0.25 if a == b else evidence.get(a, -0.25)
+                  for a, b in zip(words, [None, *words])]
+        chances = [1 - np.exp(-np.exp(-(score - np.log(1 + len(words)) + 1.0) / 0.8))
+                   for _, _, score in slow_segments(values)]
+        assert len(r.passages) == sum(chance < 0.001 for chance in chances)
+        total = -sum(np.log([c for c in chances if c < 0.001] or [min(chances, default=1)]))
+        assert r.score == pytest.approx(1 / (1 + np.exp(4.0 - 0.9 * total)), rel=1e-6)
+
+
 def test_one_pass_over_many_segments():
     assert len(maximal_segments([1.0, -2.0] * 200_000)) == 200_000
 
