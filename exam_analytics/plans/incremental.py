@@ -11,13 +11,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exam_analytics.operators.dimensions import school_profiles, site_profiles
+from exam_analytics.operators.dimensions import (exam_site_dimension, school_dimension,
+                                                 school_profiles, site_profiles)
+from exam_analytics.operators.key_bits import without_keys
 from exam_analytics.operators.keys import dense_ids
 from exam_analytics.plans.model import build_model
 from exam_analytics.schemas import SCHOOL_ATTRIBUTES, SITE_ATTRIBUTES
 from exam_analytics.sources.store import AppendLog
 
 PARTICIPANT_KEY = ["nu_inscricao", "nu_ano"]
+KNOWN = "participante_conhecido"
 
 
 def null_safe_anti(left: DataFrame, right: DataFrame, cols: tuple[str, ...]) -> DataFrame:
@@ -35,25 +38,29 @@ def _new_profiles(stored: DataFrame, candidates: DataFrame, attrs: tuple[str, ..
     return dense_ids(fresh, list(attrs), id_col, start=top + 1)
 
 
-def model_delta(spark: SparkSession, log: AppendLog, rows: DataFrame,
-                exclude: tuple[str, ...] = ()) -> dict[str, DataFrame] | None:
-    """Model rows of loaded staging ``rows`` that ``log`` does not hold yet.
+def stage_model_delta(spark: SparkSession, log: AppendLog, batch: str, rows: DataFrame) -> None:
+    """Write what loaded staging ``rows`` add to the model in ``log`` into its open ``batch``.
 
-    New profiles are numbered above the stored maximum id. Returns None when
-    no participant is new. ``exclude`` names batches to disregard (a replay).
+    New profiles are numbered above the stored maximum id and written first, so that
+    participants are linked to two small stored tables. What an earlier attempt at the
+    batch has written is disregarded.
     """
-    people = log.read("participante", exclude)
+    people = log.read("participante", (batch,))
     if people is None:
-        return build_model(spark, rows)
-    new_rows = rows.join(people.select(*PARTICIPANT_KEY), PARTICIPANT_KEY, "left_anti")
-    if new_rows.limit(1).count() == 0:
-        return None
-    schools, sites = log.read("escola", exclude), log.read("local_prova", exclude)
-    new_schools = _new_profiles(schools, school_profiles(new_rows), SCHOOL_ATTRIBUTES,
-                                "id_escola")
-    new_sites = _new_profiles(sites, site_profiles(new_rows), SITE_ATTRIBUTES, "id_local_prova")
-    model = build_model(spark, new_rows, schools=schools.unionByName(new_schools),
-                        sites=sites.unionByName(new_sites))
-    return {"escola": new_schools, "local_prova": new_sites,
-            "participante": model["participante"],
-            "resposta_participante": model["resposta_participante"]}
+        log.stage(batch, {"escola": school_dimension(rows), "local_prova": exam_site_dimension(rows)})
+    else:
+        # Only keys are compared with all stored participants, not whole rows.
+        known = rows.select(*PARTICIPANT_KEY).join(people.select(*PARTICIPANT_KEY),
+                                                   PARTICIPANT_KEY, "left_semi")
+        log.stage(batch, {KNOWN: known})
+        rows = without_keys(rows, log.staged(batch, KNOWN), PARTICIPANT_KEY)
+        if not rows.limit(1).count():
+            return
+        schools, sites = (log.read(name, (batch,)) for name in ("escola", "local_prova"))
+        log.stage(batch, {
+            "escola": _new_profiles(schools, school_profiles(rows), SCHOOL_ATTRIBUTES, "id_escola"),
+            "local_prova": _new_profiles(sites, site_profiles(rows), SITE_ATTRIBUTES,
+                                         "id_local_prova")})
+    schools, sites = (log.read(name, (batch,), pending=batch) for name in ("escola", "local_prova"))
+    model = build_model(spark, rows, schools=schools, sites=sites)
+    log.stage(batch, {name: model[name] for name in ("participante", "resposta_participante")})

@@ -18,19 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exam_analytics.operators.dimensions import school_profiles, site_profiles
-from exam_analytics.plans.incremental import model_delta
+from exam_analytics.operators.key_bits import with_keys, without_keys
+from exam_analytics.plans.incremental import PARTICIPANT_KEY, stage_model_delta
 from exam_analytics.plans.inputs import job_root
 from exam_analytics.plans.model import QUARANTINE
 from exam_analytics.schemas import SCHOOL_ATTRIBUTES, SITE_ATTRIBUTES, STAGING, STAGING_COLUMNS
 from exam_analytics.sources.lookups import seed_lookups
-from exam_analytics.sources.staging import distinct_rows, early_reason
+from exam_analytics.sources.staging import (conflicting_keys, distinct_rows, early_reason,
+                                            split_repeated)
 from exam_analytics.sources.store import AppendLog
 from exam_analytics.sources.tables import STAGING_TABLE
 from exam_analytics.streaming.common import epoch_batch, file_stream, run_until_caught_up
 
 KEY = ["_reg", "nu_ano"]
 ROW = ["_reg", *STAGING_COLUMNS]
-PARTICIPANT_KEY = ["nu_inscricao", "nu_ano"]
 
 
 def _as_loaded(rows: DataFrame) -> DataFrame:
@@ -39,42 +40,36 @@ def _as_loaded(rows: DataFrame) -> DataFrame:
 
 
 def handle_batch(spark: SparkSession, log: AppendLog, batch: DataFrame, batch_id: str) -> None:
-    """Classify one micro-batch and append its rows, conflicts and model rows atomically."""
-    rows = distinct_rows(batch).withColumn("_early", early_reason())
-    stored = log.read("linhas", (batch_id,))
-    clean = rows.where(F.col("_early").isNull()).select(*ROW)
-    versions = clean
+    """Classify one micro-batch and append its rows, conflicts and model rows atomically.
+
+    The distinct rows are written first and everything else is made from them.
+    """
+    log.stage(batch_id, {"linhas": distinct_rows(batch).withColumn("_early", early_reason())})
+    clean = log.staged(batch_id, "linhas").where(F.col("_early").isNull())
+    versions, stored = clean.select(*STAGING_COLUMNS), log.read("linhas", (batch_id,))
     if stored is not None:
-        earlier = (stored.where(F.col("_early").isNull()).select(*ROW)
-                   .join(clean.select(*KEY).distinct(), KEY, "left_semi"))
-        versions = clean.unionByName(earlier)
-    conflicts = (versions.distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("_v"))
-                 .where(F.col("_v") > 1).select(*KEY))
-    candidates = _as_loaded(rows.where(F.col("_early").isNull())
-                            .join(conflicts, KEY, "left_anti"))
-    tables = {"linhas": rows, "conflitos": conflicts}
+        versions = versions.unionByName(
+            stored.where(F.col("_early").isNull()).select(*STAGING_COLUMNS))
+    conflicts = conflicting_keys(split_repeated(versions)[1])
+    log.stage(batch_id, {"conflitos": with_keys(clean.select(*KEY), conflicts, KEY).distinct()})
     if log.read("tipo_faixa_etaria", (batch_id,)) is None:
-        tables.update(seed_lookups(spark))
-    delta = model_delta(spark, log, candidates, exclude=(batch_id,))
-    if delta:
-        tables.update({k: v for k, v in delta.items() if k not in tables})
-    log.append(tables, batch=batch_id)
+        log.stage(batch_id, seed_lookups(spark))
+    candidates = without_keys(clean, log.staged(batch_id, "conflitos"), KEY)
+    stage_model_delta(spark, log, batch_id, _as_loaded(candidates))
+    log.commit(batch_id)
 
 
 def final_rows(log: AppendLog) -> dict[str, DataFrame]:
     """The stream's model and quarantine as of the committed batches."""
-    lines = log.read("linhas")
-    distinct = (lines.groupBy(*ROW, "_early")
-                .agg(F.sum("copias").alias("copias")))
-    conflict_keys = log.read("conflitos").distinct().withColumn("_conflict", F.lit(True))
-    classified = (distinct.join(conflict_keys, KEY, "left")
-                  .withColumn("motivo", F.coalesce(
-                      F.col("_early"), F.when(F.col("_conflict"), F.lit("conflict")))))
-    loaded = _as_loaded(classified.where(F.col("motivo").isNull()))
-    withdrawn = conflict_keys.select(F.col("_reg").alias("nu_inscricao"), "nu_ano")
+    lines, conflicts = log.read("linhas"), log.read("conflitos").distinct()
+    clean = lines.where(F.col("_early").isNull())
+    loaded = _as_loaded(without_keys(clean, conflicts, KEY))
+    rejected = lines.where(F.col("_early").isNotNull()).unionByName(
+        with_keys(clean, conflicts, KEY).withColumn("_early", F.lit("conflict")))
+    withdrawn = conflicts.select(F.col("_reg").alias("nu_inscricao"), "nu_ano")
 
     def keep(name: str) -> DataFrame:
-        return log.read(name).join(withdrawn, PARTICIPANT_KEY, "left_anti")
+        return without_keys(log.read(name), withdrawn, PARTICIPANT_KEY)
 
     return {
         "tipo_dependencia_administrativa": log.read("tipo_dependencia_administrativa"),
@@ -84,7 +79,8 @@ def final_rows(log: AppendLog) -> dict[str, DataFrame]:
                                        SITE_ATTRIBUTES),
         "participante": keep("participante"),
         "resposta_participante": keep("resposta_participante"),
-        QUARANTINE: classified.where(F.col("motivo").isNotNull()),
+        QUARANTINE: (rejected.groupBy(*ROW, F.col("_early").alias("motivo"))
+                     .agg(F.sum("copias").alias("copias"))),
     }
 
 
