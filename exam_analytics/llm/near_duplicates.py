@@ -42,6 +42,8 @@ PIECE = 1 << 16
 BLOCK_NODES = 1500
 RANGE_SIZE = 8
 MOST_RANGES = 64
+# Matrices of pairs are worked out this many rows at a time, to keep their steps small.
+MATRIX_ROWS = 128
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -268,11 +270,17 @@ def similar(sets: list[np.ndarray], places: np.ndarray, percent: int) -> np.ndar
 
 def _possible(sizes: np.ndarray, places: np.ndarray, percent: int):
     """Pairs that sizes and places allow, and the shared n-grams each pair needs."""
-    total = sizes[:, None] + sizes[None, :]
-    need = -(-percent * total // (100 + percent))
-    smaller, rest = np.minimum(sizes[:, None], sizes[None, :]), sizes - places
-    open_pairs = 100 * smaller >= percent * (total - smaller)
-    open_pairs &= np.minimum(rest[:, None], rest[None, :]) >= need
+    open_pairs = np.empty((len(sizes), len(sizes)), bool)
+    need = np.empty(open_pairs.shape, np.int32)
+    rest = sizes - places
+    for first in range(0, len(sizes), MATRIX_ROWS):
+        rows = slice(first, first + MATRIX_ROWS)
+        total = sizes[rows, None] + sizes[None, :]
+        smaller = np.minimum(sizes[rows, None], sizes[None, :])
+        least = -(-percent * total // (100 + percent))
+        open_pairs[rows] = (100 * smaller >= percent * (total - smaller)) & (
+            np.minimum(rest[rows, None], rest[None, :]) >= least)
+        need[rows] = least
     np.fill_diagonal(open_pairs, False)
     return open_pairs, need
 
@@ -290,11 +298,15 @@ def _promising(percent: int):
             if len(live) > MOST_RANGES:
                 width = min(width, MOST_RANGES)
             counts = np.stack([c.reshape(width, -1).sum(axis=1) for c in counts]).astype(np.int32)
-            shared = np.zeros((len(live), len(live)), np.int32)
-            for column in counts.T:
-                shared += np.minimum(column[:, None], column[None, :])
-            near = np.ix_(live, live)
-            live = live[(open_pairs[near] & (shared >= need[near])).any(axis=1)]
+            near = []
+            for first in range(0, len(live), MATRIX_ROWS):
+                rows = slice(first, first + MATRIX_ROWS)
+                shared = np.zeros((len(live[rows]), len(live)), np.int32)
+                for column in counts.T:
+                    shared += np.minimum(column[rows, None], column[None, :])
+                pairs = np.ix_(live[rows], live)
+                near.append((open_pairs[pairs] & (shared >= need[pairs])).any(axis=1))
+            live = live[np.concatenate(near)]
         return group.select(["gram", "band", "pair", "node", "place"]).take(pa.array(live))
     return promising
 
@@ -315,7 +327,7 @@ def _overlaps(sets: list[np.ndarray], live: np.ndarray) -> np.ndarray:
         table = np.zeros((len(live), 2048), np.float32)
         np.add.at(table, (owners[low:high], columns[low:high] - first), 1)
         counts += table @ table.T
-    result = np.zeros((len(sets), len(sets)), np.int64)
+    result = np.zeros((len(sets), len(sets)), np.int32)
     result[np.ix_(live, live)] = counts
     return result
 

@@ -1,9 +1,12 @@
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from exam_analytics.llm import near_duplicates
 from exam_analytics.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 
 from .corpus import documents, edited, odd_rows, prose
@@ -85,3 +88,13 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert near_duplicate_groups(docs).count() == 0
     assert keep_one_per_group(docs).count() == 0
+
+
+def test_comparing_a_large_group_needs_little_memory():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2**12, 60, dtype=np.uint32)) for _ in range(1500)]
+    tracemalloc.start()
+    near_duplicates.similar(sets, np.zeros(len(sets), np.int64), 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * len(sets)**2
