@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .scratch import store
-from .words import slices, text_bytes
+from .words import find_words, slices
 
 OPEN_SEQUENCES = 64
 MERGED_TASKS = 256
@@ -62,52 +62,90 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096,
 
 
 class WordEncoder:
-    """Token ids of texts, remembered by word."""
+    """Token ids of texts, remembered by word.
+
+    The words lie in arrays, ordered by a 64-bit hash, as a million of them would take
+    several times the memory in a dictionary.
+    """
 
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(model)
         self.separator = self.tokenizer.token_to_id(SEPARATOR.decode())
         self.digit = self.tokenizer.encode(DIGIT.decode(), add_special_tokens=False).ids[0]
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        split = [text.split() for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            # Words that come up again move over from the older ones; the others go.
-            self.known, self.older = {}, self.known
-        missing = set().union(*split) - self.known.keys()
-        again = missing & self.older.keys()
-        self.known.update((word, self.older[word]) for word in again)
-        fresh = missing - again
-        digits = [word for word in fresh if DIGIT in word]
-        self._learn(digits, SEPARATOR, self.separator)
-        self._learn(list(fresh.difference(digits)), b" " + DIGIT + b" ", self.digit)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, fresh: list[bytes], between: bytes, token: int) -> None:
-        """Encode words as one text, with a ``token`` between them to tell them apart.
-
-        A lone digit takes less time than a special token, but cannot part words that
-        hold this digit.
+        self.hashes = np.empty(0, np.uint64)
+        self.starts = np.empty(0, np.int64)  # of each word's tokens in ids
+        self.sizes = np.empty(0, np.int64)
+        self.used = np.empty(0, bool)
+        self.ids = np.empty(0, "<u4")
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers; a null text has none."""
+        if len(self.hashes) > CACHED_WORDS:
+            self._forget()
+        words = find_words(texts)
+        hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        fresh = ~np.isin(hashes, self.hashes, assume_unique=True)
+        if fresh.any():
+            places = zip(words.starts[first[fresh]].tolist(), words.ends[first[fresh]].tolist())
+            self._learn(hashes[fresh], [words.data[a:b].tobytes() for a, b in places])
+        at = np.searchsorted(self.hashes, hashes)
+        self.used[at] = True
+        sizes = self.sizes[at][which]
+        ids = self.ids[_ranges(self.starts[at][which], sizes)]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[words.bounds].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+
+    def _forget(self) -> None:
+        """Drop the words that have not come up since the last time."""
+        keep = self.used
+        self.ids = self.ids[_ranges(self.starts[keep], self.sizes[keep])]
+        self.hashes, self.sizes = self.hashes[keep], self.sizes[keep]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.used = np.zeros(len(self.hashes), bool)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode new words, given with their hashes in ascending order."""
+        starts, sizes = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        found, end = [self.ids], len(self.ids)
+        digits = np.array([DIGIT in word for word in words])
+        for kind, between, token in ((digits, SEPARATOR, self.separator),
+                                     (~digits, b" " + DIGIT + b" ", self.digit)):
+            kind = np.flatnonzero(kind)
+            for first in range(0, len(kind), WORDS_AT_ONCE):
+                some = kind[first:first + WORDS_AT_ONCE]
+                ids, sizes[some] = self._tokenize([words[i] for i in some], between, token)
+                starts[some] = end + np.cumsum(sizes[some]) - sizes[some]
+                found.append(ids)
+                end += len(ids)
+        self.ids = np.concatenate(found)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.starts = np.insert(self.starts, at, starts)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.used = np.insert(self.used, at, True)
+
+    def _tokenize(self, words: list[bytes], between: bytes,
+                  token: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and their number in each, from one text of them.
+
+        A ``token`` between the words tells them apart. A lone digit takes less time
+        than a special token, but cannot part words that hold this digit.
         """
-        for first in range(0, len(fresh), WORDS_AT_ONCE):
-            words = fresh[first:first + WORDS_AT_ONCE]
-            text = between.join(words).decode()
-            ids = np.array(self.tokenizer.encode_batch_fast(
-                [text], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(ids == token)
-            if len(cuts) == len(words) - 1:
-                data, starts = ids.tobytes(), [0, *(4 * (cuts + 1)).tolist()]
-                ends = [*(4 * cuts).tolist(), len(data)]
-                self.known.update((w, data[a:b]) for w, a, b in zip(words, starts, ends))
-            else:  # a word holds the token itself
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in words],
-                                                         add_special_tokens=False)
-                self.known.update((w, np.array(x.ids, "<u4").tobytes())
-                                  for w, x in zip(words, found))
+        ids = np.array(self.tokenizer.encode_batch_fast(
+            [between.join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(ids == token)
+        if len(cuts) == len(words) - 1:
+            return np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
+        # A word holds the token itself.
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(
+            [word.decode() for word in words], add_special_tokens=False)]
+        return np.array(sum(found, []), "<u4"), np.array([len(x) for x in found])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all runs of ``sizes`` that begin at ``starts``, one run after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 @lru_cache(maxsize=1)
@@ -181,9 +219,8 @@ def _pack_task(model, length: int, end_id: int):
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch):
-                data, offsets = text_bytes(part.column("text"))
-                texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(),
+                                       encoder.encode(part.column("text"))):
                     packer.add(doc_id, 0, ids + end, len(ids) // 4 + 1)
                 yield packer.take()
         packer.merge()
